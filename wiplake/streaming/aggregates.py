@@ -80,14 +80,15 @@ def late_aware_hourly_moves(
     schema = schema or landed_schema(spark, source)
     moves = read_landed_stream(spark, source, schema, max_files_per_trigger)
     t = parse_timestamp(F.col("move_trx_date"), schema["move_trx_date"].dataType)
-    timed = moves.select(t.alias("move_ts"), "uom_qty").where(F.col("move_ts").isNotNull())
+    # Watermarks need a zoned timestamp; the session runs in UTC, so the cast keeps wall-clock time.
+    timed = moves.select(t.cast("timestamp").alias("move_ts"), "uom_qty").where(F.col("move_ts").isNotNull())
     counts = (
         timed.withWatermark("move_ts", delay)
         .groupBy(F.window("move_ts", "1 hour"))
         .agg(F.count(F.lit(1)).alias("moves"), F.sum("uom_qty").alias("qty"))
         .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
+            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+            F.col("window.end").cast("timestamp_ntz").alias("window_end"),
             "moves",
             "qty",
         )
