@@ -74,7 +74,8 @@ def scrap_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrap_risk_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
     """Probability that each job released on or after the split scraps over 5% of its pieces."""
-    data = scrap_training_set(spark, tables_dir)
+    # Materialised once: the pipeline stages read the training rows several times.
+    data = scrap_training_set(spark, tables_dir).checkpoint()
     train = data.where(F.col("release_ts") < F.lit(SPLIT))
     test = data.where(F.col("release_ts") >= F.lit(SPLIT))
     model = Pipeline(
@@ -103,7 +104,7 @@ def lead_time_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> Data
 
     Trained on absolute error, which the model is judged by.
     """
-    data = lead_time_training_set(spark, tables_dir)
+    data = lead_time_training_set(spark, tables_dir).checkpoint()
     train = data.where(F.col("release_ts") < F.lit(SPLIT))
     test = data.where(F.col("release_ts") >= F.lit(SPLIT))
     model = Pipeline(
