@@ -12,7 +12,7 @@ import pytest
 from wiplake.operators.bom import active_lines, simple_paths, strongly_connected
 from wiplake.operators.current import latest_per_key
 from wiplake.operators.quantiles import lower_quantiles
-from wiplake.operators.sessions import gap_sessions
+from wiplake.operators.sessions import gap_sessions, previous_times
 from wiplake.session import configure
 
 STRUCTURE = (
@@ -111,6 +111,27 @@ def test_gap_sessions_match_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_previous_times_match_brute_force(spark):
+    configure(spark)
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1, 20)
+    # Times spread over several midnights, with repeated instants and a NULL time.
+    rows = [(rng.randint(1, 3), base + dt.timedelta(minutes=rng.randint(0, 4000))) for _ in range(200)]
+    rows += [(2, base), (2, base), (3, None)]
+    df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz")
+    got = sorted((r["k"], r["t"], r["_n"], r["_prev"]) for r in previous_times(df, "k", "t").collect())
+    want = []
+    for k, grp in itertools.groupby(sorted(r for r in rows if r[1] is not None), key=lambda r: r[0]):
+        counts = {}
+        for _, t in grp:
+            counts[t] = counts.get(t, 0) + 1
+        prev = None
+        for t in sorted(counts):
+            want.append((k, t, counts[t], prev))
+            prev = t
+    assert got == want
+
+
 @pytest.mark.parametrize("q", [0.5, 0.9, 0.1, 1.0])
 def test_lower_quantiles_match_definition(spark, q):
     configure(spark)

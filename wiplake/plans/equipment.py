@@ -1,12 +1,12 @@
-"""Reports over equipment runs: monthly run counts and work sessions."""
+"""Reports over equipment runs: monthly run counts, work sessions and idle gaps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiplake.operators.sessions import gap_sessions
-from wiplake.plans.common import load, ts, unique_by
+from wiplake.operators.sessions import gap_sessions, previous_times
+from wiplake.plans.common import MICROS_PER_HOUR, load, ts, unique_by
 from wiplake.plans.sql_text import month_sql, ts_sql
 
 RUNS = "wip_move_trx_eqp"
@@ -44,6 +44,27 @@ def equipment_sessions(spark: SparkSession, tables_dir: str, gap_hours: float =
     )
 
 
+def equipment_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per machine and day, the idle time between consecutive run ends.
+
+    A gap runs from one run end of a machine to its next, later run end, and
+    counts on the day the gap ends; runs ending at the same instant add no gap.
+    The first run a machine ever logged has no gap. Sizing these gaps shows
+    how much time changeovers and waiting cost each machine. Gaps are found day
+    by day, with the previous day's last run end carried over, so a machine
+    with a large share of all runs is not sent to one task.
+    """
+    runs = timed_runs(spark, tables_dir)
+    times = previous_times(runs, "equipment_id", "run_end")
+    gap_hours = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("run_end")) / F.lit(float(MICROS_PER_HOUR))
+    return times.groupBy("equipment_id", F.col("_bucket").alias("run_day")).agg(
+        F.sum("_n").alias("runs"),
+        F.count("_prev").alias("gaps"),
+        F.sum(gap_hours).alias("idle_hours"),
+        F.max(gap_hours).alias("max_idle_hours"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
 
 _RUNS_SQL = f"""
@@ -69,3 +90,14 @@ n AS (SELECT *, sum(s) OVER (PARTITION BY equipment_id ORDER BY t ROWS UNBOUNDED
 SELECT equipment_id, min(t) AS session_start, max(t) AS session_end, count(*) AS runs
 FROM n GROUP BY equipment_id, sid
 """
+
+EQUIPMENT_IDLE_GAPS_SQL = f"""
+WITH r AS ({_RUNS_SQL}),
+d AS (SELECT equipment_id, t, count(*) AS n FROM r GROUP BY 1, 2),
+g AS (SELECT equipment_id, t, n,
+             (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY equipment_id ORDER BY t))) / 3600000000.0 AS h
+      FROM d)
+SELECT equipment_id, CAST(t AS DATE) AS run_day, sum(n) AS runs, count(h) AS gaps,
+       sum(h) AS idle_hours, max(h) AS max_idle_hours
+FROM g GROUP BY 1, 2
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wiplake.functions.codes import move_type
 from wiplake.operators.current import current_moves
-from wiplake.plans.common import load, ts, unique_by
+from wiplake.plans.common import hours_between, load, ts, unique_by
 from wiplake.plans.sql_text import CURRENT_MOVES, MOVE_TYPE, day_sql, month_sql, ts_sql
 
 MOVES = "wip_move_transactions"
@@ -258,6 +258,81 @@ def sampled_move_audit(spark: SparkSession, tables_dir: str, seed: int = 42, fra
     return cur.where(keep)
 
 
+def scrap_rate_by_operation_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good and scrapped pieces out of each operation per calendar month, with the scrap rate.
+
+    Good pieces are current M and C moves out of the operation; scrapped pieces
+    are current S moves. The rate is scrap over good plus scrap, NULL when the
+    operation moved no pieces that month. Watching it month by month shows
+    whether a process step is drifting.
+    """
+    cur = _current(spark, tables_dir, "move_trx_type", "move_trx_date", "from_operation_id", "uom_qty")
+    typed = cur.select(
+        move_type().alias("t"),
+        F.trunc(ts(cur, "move_trx_date").cast("date"), "month").alias("month"),
+        "from_operation_id",
+        "uom_qty",
+    ).where(F.col("month").isNotNull() & F.col("uom_qty").isNotNull() & F.col("t").isin("M", "C", "S"))
+    per_month = typed.groupBy("from_operation_id", "month").agg(
+        F.sum(F.when(F.col("t") != "S", F.col("uom_qty")).otherwise(0.0)).alias("good_qty"),
+        F.sum(F.when(F.col("t") == "S", F.col("uom_qty")).otherwise(0.0)).alias("scrap_qty"),
+    )
+    total = F.col("good_qty") + F.col("scrap_qty")
+    return per_month.withColumn("scrap_rate", F.when(total != 0, F.col("scrap_qty") / total))
+
+
+def job_step_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours each job step held pieces, from the move table alone.
+
+    A step is entered by the earliest current move naming it as destination
+    (an M move forward or an R return) and left by the latest current M or C
+    move out of it. Only steps with both an entry and an exit are reported.
+    Each move is read once and split into its incoming and outgoing leg, so
+    one aggregation on (job, step) finds both ends without a join; partial
+    aggregation reduces the rework job's many moves on the map side.
+    """
+    cur = _current(
+        spark, tables_dir, "move_trx_type", "move_trx_date", "job_id", "from_op_seq_no", "to_op_seq_no"
+    )
+    t = move_type()
+    move_ts = ts(cur, "move_trx_date")
+    legs = cur.where(move_ts.isNotNull() & t.isin("M", "R", "C")).select(
+        "job_id",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("to_op_seq_no").alias("op_seq_no"),
+                    F.when(t.isin("M", "R"), move_ts).alias("in_ts"),
+                    F.lit(None).cast("timestamp_ntz").alias("out_ts"),
+                ),
+                F.struct(
+                    F.col("from_op_seq_no").alias("op_seq_no"),
+                    F.lit(None).cast("timestamp_ntz").alias("in_ts"),
+                    F.when(t.isin("M", "C"), move_ts).alias("out_ts"),
+                ),
+            )
+        ).alias("leg"),
+    )
+    per_step = (
+        legs.where(F.col("leg.op_seq_no").isNotNull())
+        .groupBy("job_id", F.col("leg.op_seq_no").alias("op_seq_no"))
+        .agg(
+            F.min("leg.in_ts").alias("entered_ts"),
+            F.max("leg.out_ts").alias("left_ts"),
+            F.count("leg.in_ts").alias("moves_in"),
+            F.count("leg.out_ts").alias("moves_out"),
+        )
+    )
+    return per_step.where((F.col("moves_in") > 0) & (F.col("moves_out") > 0)).select(
+        "job_id",
+        "op_seq_no",
+        "entered_ts",
+        "left_ts",
+        "moves_in",
+        "moves_out",
+        hours_between(F.col("entered_ts"), F.col("left_ts")).alias("dwell_hours"),
+    )
+
 def distinct_move_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, MOVES).select("move_trx_id").distinct()
 
@@ -356,3 +431,29 @@ LEFT JOIN eapp_user u ON u.user_id = m.last_updated_by
 LEFT JOIN eapp_lookup_entry l ON l.lookup_type = 'WIP_MOVE_TRX_TYPE' AND l.language = 'US'
   AND l.lookup_code = upper(trim(m.move_trx_type))
 """
+
+SCRAP_RATE_BY_OPERATION_MONTH_SQL = f"""
+WITH t AS (
+  SELECT from_operation_id, {month_sql(ts_sql('move_trx_date'))} AS month, {MOVE_TYPE} AS t, uom_qty
+  FROM {CURRENT_MOVES})
+SELECT from_operation_id, month,
+       coalesce(sum(uom_qty) FILTER (WHERE t IN ('M', 'C')), 0.0) AS good_qty,
+       coalesce(sum(uom_qty) FILTER (WHERE t = 'S'), 0.0) AS scrap_qty,
+       CASE WHEN coalesce(sum(uom_qty), 0.0) <> 0
+            THEN coalesce(sum(uom_qty) FILTER (WHERE t = 'S'), 0.0) / sum(uom_qty) END AS scrap_rate
+FROM t WHERE month IS NOT NULL AND uom_qty IS NOT NULL AND t IN ('M', 'C', 'S')
+GROUP BY 1, 2
+"""
+
+JOB_STEP_DWELL_SQL = f"""
+WITH t AS (
+  SELECT {MOVE_TYPE} AS t, {ts_sql('move_trx_date')} AS move_ts, job_id, from_op_seq_no, to_op_seq_no
+  FROM {CURRENT_MOVES}),
+i AS (SELECT job_id, to_op_seq_no AS op_seq_no, min(move_ts) AS entered_ts, count(*) AS moves_in FROM t
+      WHERE move_ts IS NOT NULL AND t IN ('M', 'R') AND to_op_seq_no IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT job_id, from_op_seq_no AS op_seq_no, max(move_ts) AS left_ts, count(*) AS moves_out FROM t
+      WHERE move_ts IS NOT NULL AND t IN ('M', 'C') AND from_op_seq_no IS NOT NULL GROUP BY 1, 2)
+SELECT job_id, op_seq_no, entered_ts, left_ts, moves_in, moves_out,
+       (epoch_us(left_ts) - epoch_us(entered_ts)) / 3600000000.0 AS dwell_hours
+FROM i JOIN o USING (job_id, op_seq_no)
+"""
