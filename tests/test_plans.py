@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from wiplake.plans import jobs, moves, tables
 from wiplake.plans.common import load
@@ -47,3 +48,13 @@ def test_filters_reach_the_scan(spark, tables_dir):
     configure(spark)
     df = load(spark, tables_dir, "wip_job_entities").where("org_id = 101")
     assert "PushedFilters: [IsNotNull(org_id), EqualTo(org_id,101)]" in _plan(df)
+
+
+def test_step_dwell_reads_moves_once_without_a_join(spark, tables_dir):
+    configure(spark)
+    plan = _plan(moves.job_step_dwell(spark, tables_dir))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 1
+    assert "Join" not in plan
+    # One shuffle picks the current moves, one aggregates per (job, step).
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M)) == 2
+    assert "Python" not in plan
