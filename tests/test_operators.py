@@ -147,6 +147,29 @@ def test_lower_quantiles_match_definition(spark, q):
     assert got == want
 
 
+
+def _lower_quantile(vals, q):
+    vals = sorted(vals)
+    return min(v for v in vals if sum(x <= v for x in vals) >= q * len(vals))
+
+
+@pytest.mark.parametrize("accuracy", [1, 100, 10_000])
+def test_lower_quantiles_with_a_hot_group(spark, accuracy):
+    configure(spark)
+    rng = random.Random(21)
+    # Group 0 holds most rows with nearly distinct values; group 1 is small with ties; group 2 one row.
+    rows = [(0, rng.random() * 1000.0) for _ in range(6000)]
+    rows += [(0, 500.0)] * 300 + [(1, float(rng.randint(0, 5))) for _ in range(40)] + [(2, 7.0), (2, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    qs = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "top": 1.0}
+    got = {r["g"]: tuple(r[n] for n in qs) for r in lower_quantiles(df, ["g"], "v", qs, accuracy).collect()}
+    want = {}
+    for g in {g for g, v in rows if v is not None}:
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        want[g] = tuple(_lower_quantile(vals, q) for q in qs.values())
+    assert got == want
+
+
 def test_latest_per_key_keeps_newest(spark):
     configure(spark)
     t = dt.datetime(2024, 1, 1)
