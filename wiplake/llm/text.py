@@ -148,3 +148,39 @@ def _blocks(texts: np.ndarray, offsets: np.ndarray, size: int = 1 << 16) -> Iter
     """Runs of texts with about ``size`` shingles together, which fit the processor's cache."""
     if len(texts):
         yield from np.split(texts, np.flatnonzero(np.diff(offsets[texts] // size)) + 1)
+
+
+class DistinctWords:
+    """The distinct words of a text column, so that work on a word is done once.
+
+    ``data`` holds the words one after another, each with ``before`` in front and ``after`` behind;
+    ``offsets`` are the n + 1 offsets of the words in it. :meth:`sums` adds up values of words over
+    the texts that hold them, repeats counted.
+    """
+
+    def __init__(self, texts: pa.Array, before: bytes = b" ", after: bytes = b" ", lower: bool = True):
+        data, text_offsets = utf8(texts)
+        data = _LOWER[data] if lower else data
+        starts, ends, self._text_words = word_spans(data, text_offsets)
+        _, first, self._word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        starts, sizes = starts[first], (ends - starts)[first]
+        self.offsets = np.concatenate([[0], np.cumsum(sizes + len(before) + len(after))])
+        self.data = np.empty(self.offsets[-1], np.uint8)
+        for k, byte in enumerate(before):
+            self.data[self.offsets[:-1] + k] = byte
+        for k, byte in enumerate(after):
+            self.data[self.offsets[1:] - len(after) + k] = byte
+        inner = self.offsets[:-1] + len(before)
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.data[np.repeat(inner, sizes) + within] = data[np.repeat(starts, sizes) + within]
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Per text, the sum of the values of its words; ``values`` has one row for each word."""
+        out = np.zeros((len(self._text_words) - 1, *values.shape[1:]))
+        filled = np.flatnonzero(np.diff(self._text_words))
+        if len(filled):
+            out[filled] = np.add.reduceat(values[self._word], self._text_words[filled], axis=0)
+        return out
