@@ -155,7 +155,7 @@ class DistinctWords:
 
     ``data`` holds the words one after another, each with ``before`` in front and ``after`` behind;
     ``offsets`` are the n + 1 offsets of the words in it. :meth:`sums` adds up values of words over
-    the texts that hold them, repeats counted.
+    the texts that hold them, repeats counted; ``repeats`` says how often each word occurs in all texts.
     """
 
     def __init__(self, texts: pa.Array, before: bytes = b" ", after: bytes = b" ", lower: bool = True):
@@ -163,6 +163,7 @@ class DistinctWords:
         data = _LOWER[data] if lower else data
         starts, ends, self._text_words = word_spans(data, text_offsets)
         _, first, self._word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        self.repeats = np.bincount(self._word, minlength=len(first))
         starts, sizes = starts[first], (ends - starts)[first]
         self.offsets = np.concatenate([[0], np.cumsum(sizes + len(before) + len(after))])
         self.data = np.empty(self.offsets[-1], np.uint8)
