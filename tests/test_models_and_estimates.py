@@ -7,6 +7,7 @@ import math
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from wiplake.functions.dates import moment
 from wiplake.models import jobs as job_models
 from wiplake.models import resources as resource_models
 from wiplake.operators.current import current_moves
@@ -17,7 +18,7 @@ from wiplake.plans.common import load, ts
 def test_scrap_risk_auc(spark, tables_dir):
     scored = job_models.scrap_risk_model(spark, tables_dir)
     data = job_models.scrap_training_set(spark, tables_dir)
-    test = data.where(F.col("release_ts") >= F.lit(job_models.SPLIT)).select("job_id", "label")
+    test = data.where(F.col("release_ts") >= moment(job_models.SPLIT)).select("job_id", "label")
     joined = scored.join(test, "job_id")
     assert joined.count() == test.count() == scored.count()
     assert scored.where((F.col("p_high_scrap") < 0) | (F.col("p_high_scrap") > 1)).count() == 0
@@ -28,8 +29,8 @@ def test_scrap_risk_auc(spark, tables_dir):
 def test_lead_time_beats_median(spark, tables_dir):
     pred = job_models.lead_time_model(spark, tables_dir)
     data = job_models.lead_time_training_set(spark, tables_dir)
-    train = data.where(F.col("release_ts") < F.lit(job_models.SPLIT))
-    test = data.where(F.col("release_ts") >= F.lit(job_models.SPLIT))
+    train = data.where(F.col("release_ts") < moment(job_models.SPLIT))
+    test = data.where(F.col("release_ts") >= moment(job_models.SPLIT))
     med = train.agg(F.percentile("lead_hours", 0.5)).first()[0]
     joined = pred.join(test.select("job_id", "lead_hours"), "job_id")
     assert joined.count() == test.count()

@@ -14,7 +14,7 @@ from wiplake.plans.refresh import Manifest, ManifestError, refresh, validate
 from wiplake.plans.tables import Col, TableSpec
 from wiplake.session import configure
 from wiplake.sinks.layout import footer_report
-from wiplake.sinks.writers import published_path, read_output, read_published, write_compacted, write_published
+from wiplake.sinks.writers import read_output, recover, write_compacted, write_published
 
 SPEC = TableSpec(
     name="moves_t",
@@ -55,7 +55,7 @@ def test_moved_row_partition_and_full_replace(spark, scratch):
     full = os.path.join(scratch, "full")
     jobs.run_job(spark, SPEC, run1, full, replace="all")
     res = jobs.run_job(spark, SPEC, run2, full, replace="all")
-    out = read_published(spark, full, res.schema)
+    out = read_output(spark, full, res.schema)
     assert sorted((r["id"], r["month"]) for r in out.collect()) == [(1, dt.date(2024, 2, 1)), (2, dt.date(2024, 2, 1))]
 
 
@@ -75,13 +75,31 @@ def test_failed_run_leaves_previous_version(spark, scratch):
     configure(spark)
     dest = os.path.join(scratch, "pub")
     write_published(spark.range(3), dest)
-    before = published_path(spark, dest)
     # The division by zero is made up for the test: it fails the second write in its tasks.
     spark.conf.set("spark.sql.ansi.enabled", "true")
     with pytest.raises(Exception):
         write_published(spark.range(3).select((F.col("id") / F.lit(0)).cast("int").alias("id")), dest)
-    assert published_path(spark, dest) == before
-    assert read_published(spark, dest).count() == 3
+    assert read_output(spark, dest).count() == 3
+
+
+def test_published_table_is_plain_and_recovers_from_a_stopped_swap(spark, scratch):
+    configure(spark)
+    dest = os.path.join(scratch, "table.parquet")
+    for n in (5, 3, 10):
+        write_published(spark.range(n), dest)
+    landed = spark.read.parquet(dest)
+    assert landed.columns == ["id"] and landed.count() == 10
+    # As if a run had stopped between its two renames.
+    os.rename(dest, os.path.join(scratch, "_replaced", "table.parquet-99999999999999999999-00000000"))
+    recover(spark, dest)
+    assert spark.read.parquet(dest).count() == 10
+
+
+def test_refresh_reports_tables_that_have_not_landed(spark, tables_dir, scratch):
+    configure(spark)
+    absent = TableSpec(name="absent", source="no_such_table", destination="ABSENT")
+    report, _ = refresh(spark, Manifest(tables_dir, scratch, (absent, tables.EAPP_USER)))
+    assert {r["job_name"]: r["status"] for r in report.collect()} == {"absent": "failed", "eapp_user": "ok"}
 
 
 def test_missing_input_fails_before_touching_output(spark, scratch):

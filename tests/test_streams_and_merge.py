@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, rows_of_spark
 from wiplake.plans import jobs, tables
 from wiplake.session import configure
 from wiplake.sinks.merge import read_table, upsert_latest
-from wiplake.sinks.writers import read_output, read_published
+from wiplake.sinks.writers import read_output
 from wiplake.streaming.aggregates import hourly_counts, hourly_moves, move_versions, upsert_current_jobs
 from wiplake.streaming.incremental import refresh_incremental
 
@@ -76,8 +76,8 @@ def test_hourly_stream_restart_does_not_double_count(spark, scratch):
         hourly_moves(spark, landing, dest, ckpt, schema=schema)
     hourly_moves(spark, landing, dest, ckpt, schema=schema)
     batch = hourly_counts(spark.read.schema(schema).parquet(landing))
-    assert_same_rows(rows_of_spark(read_published(spark, dest).select(*batch.columns)), rows_of_spark(batch))
-    got = {r["window_start"]: r["moves"] for r in read_published(spark, dest).collect()}
+    assert_same_rows(rows_of_spark(read_output(spark, dest).select(*batch.columns)), rows_of_spark(batch))
+    got = {r["window_start"]: r["moves"] for r in read_output(spark, dest).collect()}
     assert got[dt.datetime(2024, 1, 1, 8)] == 4 and got[dt.datetime(2024, 2, 1, 9)] == 2
 
 

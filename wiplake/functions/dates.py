@@ -10,12 +10,19 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The accepted date text: a date, optionally a time with up to six fraction digits.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
+
+
+def moment(at: dt.datetime) -> Column:
+    """A fixed zone-less time; a plain literal would shift with the zone of the machine that plans the query."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:

@@ -20,6 +20,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiplake.functions.dates import moment
 from wiplake.functions.codes import COMPLETE_STATUSES
 from wiplake.operators.current import current_jobs
 from wiplake.plans.common import load, ts
@@ -76,8 +77,8 @@ def scrap_risk_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> Dat
     """Probability that each job released on or after the split scraps over 5% of its pieces."""
     # Materialised once: the pipeline stages read the training rows several times.
     data = scrap_training_set(spark, tables_dir).checkpoint()
-    train = data.where(F.col("release_ts") < F.lit(SPLIT))
-    test = data.where(F.col("release_ts") >= F.lit(SPLIT))
+    train = data.where(F.col("release_ts") < moment(SPLIT))
+    test = data.where(F.col("release_ts") >= moment(SPLIT))
     model = Pipeline(
         stages=[*_assembler(), GBTClassifier(maxIter=25, maxDepth=4, stepSize=0.2, seed=seed)]
     ).fit(train)
@@ -105,8 +106,8 @@ def lead_time_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> Data
     Trained on absolute error, which the model is judged by.
     """
     data = lead_time_training_set(spark, tables_dir).checkpoint()
-    train = data.where(F.col("release_ts") < F.lit(SPLIT))
-    test = data.where(F.col("release_ts") >= F.lit(SPLIT))
+    train = data.where(F.col("release_ts") < moment(SPLIT))
+    test = data.where(F.col("release_ts") >= moment(SPLIT))
     model = Pipeline(
         stages=[
             *_assembler(("routing_steps",)),

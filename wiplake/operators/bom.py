@@ -34,13 +34,12 @@ def pair_edges(lines: DataFrame) -> DataFrame:
     )
 
 
-def simple_paths(lines: DataFrame, max_levels: int = 64) -> DataFrame:
+def simple_paths(lines: DataFrame) -> DataFrame:
     """Every simple path of the bill graph from every assembly.
 
     Returns ``root_item_id, component_item_id, level, qty``: one row per path,
     ``level`` being its number of lines and ``qty`` the product of its line
-    quantities (parallel lines summed). Raises if paths are still growing after
-    ``max_levels`` levels, which no real bill reaches.
+    quantities (parallel lines summed). No item repeats on a path, so paths end by themselves.
     """
     edges = pair_edges(lines).select(
         F.col("assembly_item_id").alias("_from"),
@@ -59,7 +58,7 @@ def simple_paths(lines: DataFrame, max_levels: int = 64) -> DataFrame:
         .checkpoint()
     )
     levels = [frontier.drop("path")]
-    for _ in range(max_levels):
+    while True:
         step = frontier.join(edges, F.col("component_item_id") == F.col("_from")).where(
             ~F.array_contains(F.col("path"), F.col("_to"))
         )
@@ -73,8 +72,6 @@ def simple_paths(lines: DataFrame, max_levels: int = 64) -> DataFrame:
         if frontier.isEmpty():
             break
         levels.append(frontier.drop("path"))
-    else:
-        raise RuntimeError(f"bill paths still growing after {max_levels} levels")
     out = levels[0]
     for lvl in levels[1:]:
         out = out.unionByName(lvl)
@@ -115,7 +112,7 @@ def _trim(edges: DataFrame) -> DataFrame:
     return current
 
 
-def strongly_connected(structure: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def strongly_connected(structure: DataFrame) -> DataFrame:
     """Items on cycles of the bill graph, grouped into strongly connected parts.
 
     Returns ``item_id, cycle_id, cycle_size`` for every part of two or more
@@ -126,9 +123,7 @@ def strongly_connected(structure: DataFrame, max_rounds: int = 10_000) -> DataFr
     """
     edges = _trim(_distinct_edges(structure))
     found = []
-    for _ in range(max_rounds):
-        if edges.isEmpty():
-            break
+    while not edges.isEmpty():
         nodes = edges.select(F.col("src").alias("item")).union(edges.select(F.col("dst").alias("item"))).distinct()
         labels = nodes.select("item", F.col("item").alias("label")).checkpoint()
         while True:
@@ -170,10 +165,10 @@ def strongly_connected(structure: DataFrame, max_rounds: int = 10_000) -> DataFr
             if done:
                 break
         found.append(members)
-        edges = (
+        edges = _trim(
             edges.join(members.select(F.col("item").alias("src")), "src", "left_anti")
             .join(members.select(F.col("item").alias("dst")), "dst", "left_anti")
-            .checkpoint()
+            .select("src", "dst")
         )
     parts = found[0] if found else None
     for m in found[1:]:

@@ -14,7 +14,7 @@ from wiplake.functions.codes import MOVE_TYPES, move_type
 from wiplake.plans.common import load, ts
 from wiplake.plans.moves import MOVES, move_latest_version, _current
 from wiplake.session import configure, work_path
-from wiplake.sinks.writers import read_output
+from wiplake.sinks.writers import output_options, read_output
 from wiplake.plans.sql_text import CURRENT_MOVES, MOVE_TYPE, ts_sql
 
 OUTCOME = "outcome"
@@ -67,7 +67,7 @@ def write_outcomes(df: DataFrame, dest: str) -> None:
     (
         df.hint("rebalance", OUTCOME)
         .write.format("parquet")
-        .option("compression", "zstd")
+        .options(**output_options())
         .partitionBy(OUTCOME)
         .mode("errorifexists")
         .save(dest)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from wiplake.plans import tables
 from wiplake.plans.tables import TableSpec, project
 from wiplake.session import configure, work_path
-from wiplake.sinks import read_output, read_published, write_partitioned, write_published
+from wiplake.sinks import read_output, write_partitioned, write_published
 from wiplake.sources.landing import landed_path, scan_landed
 from wiplake.plans.sql_text import year_sql, month_sql, ts_sql
 
@@ -85,13 +85,9 @@ def run_job(
     return write_job(prepare(spark, spec, source), spec, dest, replace, row_group_rows)
 
 
-def read_result(spark: SparkSession, result: JobResult, replace: str = "partitions") -> DataFrame:
+def read_result(spark: SparkSession, result: JobResult) -> DataFrame:
     """Read a job's output back with the schema it was written with."""
-    spec = tables.JOBS_BY_NAME.get(result.name)
-    partitioned_in_place = spec is not None and spec.partition_key and replace == "partitions"
-    if partitioned_in_place:
-        return read_output(spark, result.destination, result.schema)
-    return read_published(spark, result.destination, result.schema)
+    return read_output(spark, result.destination, result.schema)
 
 
 def run_and_read(spark: SparkSession, spec: TableSpec, source: str) -> DataFrame:
@@ -196,7 +192,7 @@ def compact(spark: SparkSession, source: str, dest: str, single_file: bool = Fal
     configure(spark)
     landed = scan_landed(spark, source, lineage=None)
     write_published(landed, dest, single_file=single_file)
-    return read_published(spark, dest, landed.schema)
+    return read_output(spark, dest, landed.schema)
 
 
 def file_row_counts(spark: SparkSession, source: str) -> DataFrame:

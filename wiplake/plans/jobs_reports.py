@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wiplake.functions.dates import moment
 from wiplake.functions.codes import COMPLETE_STATUSES, OPEN_STATUSES, move_type
 from wiplake.operators.current import current_jobs, current_moves, latest_per_key
 from wiplake.plans.common import MICROS_PER_DAY, hours_between, load, lookup_meanings, micros_between, ts
@@ -100,7 +101,7 @@ def open_job_aging(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt
     """Open jobs per organisation in age buckets of whole days since release at ``as_of``."""
     jobs = _current_jobs(spark, tables_dir).where(F.col("job_status_code").isin(*OPEN_STATUSES))
     release = ts(jobs, "job_release_date")
-    age = F.floor(micros_between(release, F.lit(as_of).cast("timestamp_ntz")) / F.lit(MICROS_PER_DAY))
+    age = F.floor(micros_between(release, moment(as_of)) / F.lit(MICROS_PER_DAY))
     bucket = (
         F.when(release.isNull(), "unknown")
         .when(age <= 7, "0-7")
@@ -212,7 +213,7 @@ def job_status_as_of(
 ) -> DataFrame:
     """The status each job had at ``as_of``: its latest snapshot landed by then."""
     snaps = load(spark, tables_dir, JOBS).select("job_id", "last_update_date", "job_status_code")
-    past = snaps.where(F.col("last_update_date") <= F.lit(as_of).cast("timestamp_ntz"))
+    past = snaps.where(F.col("last_update_date") <= moment(as_of))
     return latest_per_key(past, ["job_id"]).select(
         "job_id", "job_status_code", F.col("last_update_date").alias("snapshot_at")
     )

@@ -55,11 +55,11 @@ def _inside(a: str, b: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
-def validate(spark: SparkSession, manifest: Manifest) -> dict[str, tuple[str, str]]:
+def validate(spark: SparkSession, manifest: Manifest) -> dict[str, tuple[str | None, str]]:
     """Check the manifest before any write and return each job's (source, destination).
 
     Rejects repeated job names, equal or nested destinations, and destinations
-    that overlap any job's source.
+    that overlap any job's source. A table that has not landed has no source yet.
     """
     names = [s.name for s in manifest.specs]
     repeated = sorted({n for n in names if names.count(n) > 1})
@@ -67,7 +67,10 @@ def validate(spark: SparkSession, manifest: Manifest) -> dict[str, tuple[str, st
         raise ManifestError(f"job names repeat: {repeated}")
     paths = {}
     for spec in manifest.specs:
-        src = files.qualify(spark, manifest.source_of(spark, spec))
+        try:
+            src = files.qualify(spark, manifest.source_of(spark, spec))
+        except FileNotFoundError:
+            src = None  # The job itself reports what is missing.
         dst = files.qualify(spark, manifest.destination_of(spec))
         paths[spec.name] = (src, dst)
     items = sorted(paths.items())
@@ -77,7 +80,7 @@ def validate(spark: SparkSession, manifest: Manifest) -> dict[str, tuple[str, st
                 raise ManifestError(f"jobs {a} and {b} write to the same or nested destinations: {da}, {db}")
     for a, (_, da) in items:
         for b, (sb, _) in items:
-            if _inside(da, sb):
+            if sb and _inside(da, sb):
                 raise ManifestError(f"job {a} writes to {da}, which overlaps the source of job {b}: {sb}")
     return paths
 
@@ -92,9 +95,9 @@ def refresh(
     def run(spec: TableSpec):
         src, dst = paths[spec.name]
         try:
-            return spec.name, run_job(spark, spec, src, dst), None
+            return spec.name, run_job(spark, spec, src or manifest.source_of(spark, spec), dst), None
         except Exception as err:
-            return spec.name, None, f"{type(err).__name__}: {str(err).splitlines()[0][:500]}"
+            return spec.name, None, f"{type(err).__name__}: {err}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(run, manifest.specs))

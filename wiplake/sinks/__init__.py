@@ -2,9 +2,8 @@
 
 from wiplake.sinks.writers import (
     ROW_GROUP_BYTES,
-    published_path,
     read_output,
-    read_published,
+    recover,
     write_compacted,
     write_partitioned,
     write_published,
@@ -12,9 +11,8 @@ from wiplake.sinks.writers import (
 
 __all__ = [
     "ROW_GROUP_BYTES",
-    "published_path",
     "read_output",
-    "read_published",
+    "recover",
     "write_compacted",
     "write_partitioned",
     "write_published",

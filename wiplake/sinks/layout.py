@@ -12,15 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wiplake.sources import files, footers
 
 
-
 def output_files(spark: SparkSession, dest: str) -> list[str]:
-    """Data files of an output folder and its partition folders."""
-    fs_pattern = dest.rstrip("/")
-    out = []
-    for depth in range(0, 4):
-        pattern = fs_pattern + "/*" * depth + "/*.parquet"
-        out += files.glob_files(spark, pattern)
-    return sorted(set(out))
+    """Data files of an output folder and its partition folders, however deep."""
+    return files.data_files(spark, dest)
 
 
 def footer_report(spark: SparkSession, dest: str) -> DataFrame:

@@ -7,11 +7,10 @@ Three ways to write a table:
   run leaves the old files, because Spark swaps partitions only at job commit.
 * :func:`write_compacted` -- an unpartitioned table in as few files as its size
   needs, or exactly one on request.
-* :func:`write_published` -- a complete new version is written next to the
-  old ones and becomes current only once it is whole, by adding a marker file.
-  Readers go through :func:`read_published`. Nothing is deleted, so a failed
-  run leaves the previous version current; expiring old versions is a separate
-  decision of the table's owner.
+* :func:`write_published` -- a complete new table is written beside the old one
+  and takes its place only once it is whole. The old one moves to a hidden
+  folder beside it. Nothing is deleted, so a failed run leaves the old table in
+  place; expiring replaced tables is a separate decision of their owner.
 
 Rows are rebalanced before writing so that each task writes few files and
 adaptive execution can split an oversized month into several files.
@@ -19,6 +18,8 @@ adaptive execution can split an oversized month into several files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,16 +29,18 @@ from wiplake.sources import files
 # Row-group size of every output, in bytes (256 MiB).
 ROW_GROUP_BYTES = 268435456
 COMPRESSION = "zstd"
-PUBLISHED_MARKERS = "_published"
-VERSION_PREFIX = "version="
+# Hidden folders beside a published table, for tables being written and tables it replaced.
+STAGED, REPLACED = "_staged", "_replaced"
+RUN_ID = r"-\d{20}-[0-9a-f]{8}"
+
+
+def output_options(row_group_bytes: int = ROW_GROUP_BYTES) -> dict[str, str]:
+    """Parquet options that every output is written with."""
+    return {"compression": COMPRESSION, "parquet.block.size": str(row_group_bytes)}
 
 
 def _writer(df: DataFrame, row_group_bytes: int, row_group_rows: int | None):
-    w = (
-        df.write.format("parquet")
-        .option("compression", COMPRESSION)
-        .option("parquet.block.size", str(row_group_bytes))
-    )
+    w = df.write.format("parquet").options(**output_options(row_group_bytes))
     if row_group_rows:
         w = w.option("parquet.block.row.count.limit", str(row_group_rows))
     return w
@@ -79,6 +82,21 @@ def write_compacted(
     _writer(shaped, row_group_bytes, row_group_rows).mode(mode).save(dest)
 
 
+def _beside(dest: str, kind: str) -> tuple[str, str]:
+    """The hidden folder of one kind beside ``dest``, and the table's name in it."""
+    parent, _, name = dest.rstrip("/").rpartition("/")
+    return f"{parent}/{kind}", name
+
+
+def recover(spark: SparkSession, dest: str) -> None:
+    """Put the last replaced table back if a run stopped between moving it out and the new one in."""
+    folder, name = _beside(dest, REPLACED)
+    if not files.exists(spark, dest):
+        old = [n for n in files.list_names(spark, folder) if re.fullmatch(re.escape(name) + RUN_ID, n)]
+        if old:
+            files.move(spark, f"{folder}/{max(old)}", dest)
+
+
 def write_published(
     df: DataFrame,
     dest: str,
@@ -86,44 +104,25 @@ def write_published(
     single_file: bool = False,
     row_group_bytes: int = ROW_GROUP_BYTES,
     row_group_rows: int | None = None,
-    version: str | None = None,
-    overwrite: bool = False,
-) -> str:
-    """Write a complete new version of ``dest`` and make it current once whole.
-
-    The version lands in ``dest/version=<id>/``; a marker ``dest/_published/<id>``
-    is created only after the write commits. Returns the version id.
-    ``overwrite`` lets a replayed run rewrite its own version of the same id.
+) -> None:
+    """Write a complete new table and put it in the place of ``dest`` once it is whole.
+
+    ``dest`` is a plain Parquet table at all times but for the moment between two renames. One writer
+    at a time may publish to it.
     """
     spark = df.sparkSession
-    version = version or run_id()
-    mode = "overwrite" if overwrite else "errorifexists"
-    target = f"{dest.rstrip('/')}/{VERSION_PREFIX}{version}"
+    recover(spark, dest)
+    run = run_id()
+    (staged, name), (replaced, _) = _beside(dest, STAGED), _beside(dest, REPLACED)
+    target = f"{staged}/{name}-{run}"
     if keys:
-        (
-            _writer(df.hint("rebalance", *keys), row_group_bytes, row_group_rows)
-            .mode(mode)
-            .partitionBy(*keys)
-            .save(target)
-        )
+        _writer(df.hint("rebalance", *keys), row_group_bytes, row_group_rows).partitionBy(*keys).save(target)
     else:
-        write_compacted(df, target, single_file, row_group_bytes, row_group_rows, mode=mode)
-    marker = f"{dest.rstrip('/')}/{PUBLISHED_MARKERS}/{version}"
-    files.mkdirs(spark, f"{dest.rstrip('/')}/{PUBLISHED_MARKERS}")
-    if not files.exists(spark, marker):
-        files.write_text(spark, marker, version)
-    return version
-
-
-def published_path(spark: SparkSession, dest: str) -> str:
-    """The folder of the current published version of ``dest``."""
-    markers = [
-        n for n in files.list_names(spark, f"{dest.rstrip('/')}/{PUBLISHED_MARKERS}")
-        if not n.startswith((".", "_"))
-    ]
-    if not markers:
-        raise FileNotFoundError(f"no published version under {dest}")
-    return f"{dest.rstrip('/')}/{VERSION_PREFIX}{max(markers)}"
+        write_compacted(df, target, single_file, row_group_bytes, row_group_rows)
+    if files.exists(spark, dest):
+        files.mkdirs(spark, replaced)
+        files.move(spark, dest, f"{replaced}/{name}-{run}")
+    files.move(spark, target, dest)
 
 
 def read_output(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -133,7 +132,3 @@ def read_output(spark: SparkSession, path: str, schema: T.StructType | None = No
         reader = reader.schema(schema)
     return reader.load(path)
 
-
-def read_published(spark: SparkSession, dest: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the current published version of ``dest``."""
-    return read_output(spark, published_path(spark, dest), schema)

@@ -1,7 +1,7 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
 Paths are URIs, so local folders, HDFS and S3-compatible stores go through the
-same code. These helpers only list, test and create; they never delete.
+same code. These helpers list, test, create and move; they never delete.
 """
 
 from __future__ import annotations
@@ -79,6 +79,26 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def move(spark: SparkSession, source: str, dest: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    fs, p = _fs(spark, source)
+    if exists(spark, dest) or not fs.rename(p, _fs(spark, dest)[1]):
+        raise OSError(f"could not move {source} to {dest}")
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All Parquet files below a folder, leaving out hidden files and folders."""
+    fs, p = _fs(spark, path)
+    found, pages = [], fs.listFiles(p, True)
+    base = str(fs.makeQualified(p).toString()).rstrip("/") + "/"
+    while pages.hasNext():
+        name = pages.next().getPath().toString()
+        inner = name.removeprefix(base).split("/")
+        if name.endswith(".parquet") and not any(part.startswith((".", "_")) for part in inner):
+            found.append(name)
+    return sorted(found)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of a path (``/x`` becomes ``file:/x`` locally)."""
     fs, p = _fs(spark, path)

@@ -26,7 +26,7 @@ from wiplake.functions.dates import parse_timestamp
 from wiplake.operators.current import latest_per_key
 from wiplake.session import configure, work_path
 from wiplake.sinks.merge import read_table, upsert_latest
-from wiplake.sinks.writers import COMPRESSION, read_output, read_published, write_published
+from wiplake.sinks.writers import read_output, write_published
 from wiplake.sources.landing import landed_path
 from wiplake.streaming.incremental import landed_schema, read_landed_stream
 
@@ -62,26 +62,29 @@ def hourly_moves(
     counts = hourly_counts(read_landed_stream(spark, source, schema, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_published(batch, dest, version=f"{batch_id:020d}", overwrite=True)
+        write_published(batch, dest)
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def late_aware_hourly_moves(
     spark: SparkSession, source: str, dest: str, checkpoint: str,
-    delay: str = "2 hours", schema: T.StructType | None = None, max_files_per_trigger: int | None = 1,
+    delay: str = "2 hours", schema: T.StructType | None = None, max_files_per_trigger: int | None = None,
 ) -> None:
     """Hourly move counts that drop moves arriving after the watermark passed their hour.
 
-    The watermark trails the latest move time seen by ``delay``. Hours are
-    appended to ``dest`` once final.
+    The watermark trails the latest move time seen by ``delay``. Each hour's newest counts are merged
+    into ``dest``, so hours that are still open are there too. A move dated after it landed is a typing
+    error and neither counts nor moves the watermark.
     """
     configure(spark)
     schema = schema or landed_schema(spark, source)
     moves = read_landed_stream(spark, source, schema, max_files_per_trigger)
     t = parse_timestamp(F.col("move_trx_date"), schema["move_trx_date"].dataType)
     # Watermarks need a zoned timestamp; the session runs in UTC, so the cast keeps wall-clock time.
-    timed = moves.select(t.cast("timestamp").alias("move_ts"), "uom_qty").where(F.col("move_ts").isNotNull())
+    timed = moves.where(t <= F.col("last_update_date").cast("timestamp_ntz")).select(
+        t.cast("timestamp").alias("move_ts"), "uom_qty"
+    )
     counts = (
         timed.withWatermark("move_ts", delay)
         .groupBy(F.window("move_ts", "1 hour"))
@@ -93,11 +96,11 @@ def late_aware_hourly_moves(
             "qty",
         )
     )
-    _run(
-        counts.writeStream.format("parquet").option("compression", COMPRESSION).outputMode("append"),
-        checkpoint,
-        dest,
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_latest(batch.sparkSession, batch, dest, "window_start", "moves", buckets=4)
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
 def move_versions(
@@ -157,7 +160,7 @@ def hourly_moves_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moves and pieces per hour and operation over the move table read as a stream."""
     source, dest, ckpt = _stream_query(spark, tables_dir, "wip_move_transactions", "hourly_moves")
     hourly_moves(spark, source, dest, ckpt)
-    return read_published(spark, dest)
+    return read_output(spark, dest)
 
 
 def move_version_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
