@@ -79,8 +79,8 @@ def shared_postings(keys: DataFrame) -> DataFrame:
     return shared.select("key", "id").join(weights, "id")
 
 
-def hub_pairs(postings: DataFrame, hubs: int) -> DataFrame:
-    """Pairs ``a, b`` of each key's members with up to ``hubs`` of its heaviest members.
+def hub_pairs(postings: DataFrame, hubs: int, keys: int = 1) -> DataFrame:
+    """Pairs ``a, b`` of members of a key with up to ``hubs`` of its heaviest ones, met in ``keys`` keys.
 
     Members are dealt into ``hubs`` classes by a hash that differs from key to key, and the heaviest
     one of each class is a hub.
@@ -91,8 +91,10 @@ def hub_pairs(postings: DataFrame, hubs: int) -> DataFrame:
         postings.select("key", "id")
         .join(chosen.select("key", (-F.col("hub.id")).alias("hub")), "key")
         .where("id <> hub")
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        .distinct()
+        .groupBy(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        .agg(F.count("*").alias("met"))
+        .where(F.col("met") >= keys)
+        .select("a", "b")
     )
 
 
@@ -125,7 +127,8 @@ def grouped(keys: DataFrame, texts: DataFrame, plausible: Callable[[DataFrame],
     ``keys`` has rows ``key, id``; ``texts`` has one row ``id, text`` for each id. ``plausible``
     drops pairs that cannot be similar before their texts are read. The first pass compares each
     member of a key with the key's heaviest member and settles most of every group. The second
-    compares members with more hubs where they still belong to different components.
+    compares members with more hubs where they still belong to different components. Similar documents
+    share many keys, so a pair that meets in one key only is not looked at there.
     """
     postings = stored(shared_postings(keys), "postings")
     texts = stored(texts.join(postings.select("id").distinct(), "id", "left_semi"), "candidates")
@@ -133,7 +136,7 @@ def grouped(keys: DataFrame, texts: DataFrame, plausible: Callable[[DataFrame],
     found = components(links)
     a, b = (found.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
     apart = (
-        hub_pairs(postings, HUBS)
+        hub_pairs(postings, HUBS, keys=2)
         .join(a, "a", "left")
         .join(b, "b", "left")
         .where("coalesce(in_a, a) <> coalesce(in_b, b)")
