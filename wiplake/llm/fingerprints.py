@@ -1,4 +1,4 @@
-"""MinHash fingerprints of documents, and the documents that they show to be near copies.
+"""MinHash fingerprints of documents, and how alike two of them are.
 
 A fingerprint keeps, for each of 128 random permutations, 16 bits of the lowest value among the
 text's five-word shingles. The share of equal positions in two fingerprints estimates the Jaccard
@@ -22,8 +22,6 @@ from wiplake.session import configure
 
 PERMUTATIONS = 128
 SEED = 20_011
-BANDS = 32
-MIN_SIMILARITY = 0.8
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
