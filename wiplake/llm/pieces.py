@@ -32,7 +32,7 @@ from wiplake.llm.text import short_batches
 from wiplake.session import configure
 
 CHUNK_CHARS = 1 << 15
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 KEPT_LENGTH = 64
 BLANK = "▁"
 WORDS = re.compile("▁*[^▁]+|▁+")
