@@ -13,7 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from wiplake.llm import fingerprints, language, line_dedup, mixing, ngram_join, pieces, token_counts, toxicity
+from wiplake.llm import fingerprints, language, line_dedup, links, mixing, ngram_join, pieces, token_counts, toxicity
 from wiplake.llm.text import DistinctWords, text_shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string, component_id string, node string"
@@ -81,6 +81,20 @@ def test_near_copies_match_brute_force(spark, odd, words):
     assert ngram_join.similar_documents(odd.limit(0)).count() == 0
 
 
+def test_links_among_documents_that_quote_one_passage(spark, words):
+    r = random.Random(8)
+    passage = r.choices(words, k=60)
+    texts = [" ".join(passage + r.choices(words, k=r.randrange(12, 30))) for _ in range(150)]
+    texts += [" ".join([*text.split()[:-2], "new", "end"]) for text in texts[:20]]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, component long, text string")
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    alike = {(a, b) for b in range(len(texts)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    pairs = links.rare_prefix_pairs(rows)
+    assert alike >= {(i, 150 + i) for i in range(20)}
+    assert {tuple(x) for x in links.verified(pairs, rows).collect()} == alike
+    assert pairs.count() < 2 * len(alike) + 20
+
+
 def test_repeated_lines_go_up_to_one_edit(spark, odd):
     long = "this line has well over twenty characters"
     texts = [f"{long}\nshort", f"{long[:9]}X{long[10:]}\nshort\nshore", f"{long}!\n\nnew", None, ""]

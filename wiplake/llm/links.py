@@ -1,9 +1,9 @@
 """Groups of near-copy documents from shared keys: candidate pairs, exact checks and components.
 
-A key is any 64-bit value that similar documents are likely to share. Work stays linear in the
-number of shared keys, however many documents hold one of them: a key's members are compared with
-its few best-connected members, which stand near the centre of their groups, and not with each
-other.
+A key is any 64-bit value that similar documents are likely to share. A key's members are first
+compared with its best-connected member, which stands near the centre of its group, and not with each
+other, so work stays linear however many documents hold a key. Documents whose keys still occur in
+several groups are then joined on their rarest shingles, which finds every link that is left.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from wiplake.llm.text import text_shingles
 from wiplake.session import work_path
 
 MIN_PERCENT = 80
-HUBS = 8
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -79,22 +78,80 @@ def shared_postings(keys: DataFrame) -> DataFrame:
     return shared.select("key", "id").join(weights, "id")
 
 
-def hub_pairs(postings: DataFrame, hubs: int, keys: int = 1) -> DataFrame:
-    """Pairs ``a, b`` of members of a key with up to ``hubs`` of its heaviest ones, met in ``keys`` keys.
-
-    Members are dealt into ``hubs`` classes by a hash that differs from key to key, and the heaviest
-    one of each class is a hub.
-    """
-    dealt = postings.withColumn("lot", F.expr(f"pmod(xxhash64(key, id), {hubs})"))
-    chosen = dealt.groupBy("key", "lot").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("hub"))
+def hub_pairs(postings: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of the members of a key with its heaviest one."""
+    heaviest = postings.groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("hub"))
     return (
         postings.select("key", "id")
-        .join(chosen.select("key", (-F.col("hub.id")).alias("hub")), "key")
+        .join(heaviest.select("key", (-F.col("hub.id")).alias("hub")), "key")
         .where("id <> hub")
-        .groupBy(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        .agg(F.count("*").alias("met"))
-        .where(F.col("met") >= keys)
-        .select("a", "b")
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        .distinct()
+    )
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shingles, offsets = text_shingles(batch.column("text"))
+        sets = [np.unique(shingles[s:e]).view(np.int64) for s, e in zip(offsets[:-1], offsets[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("component"), pa.array(sets, pa.list_(pa.int64()))],
+            names=["id", "component", "shingles"],
+        )
+
+
+def open_texts(postings: DataFrame, found: DataFrame, texts: DataFrame, common: int) -> DataFrame:
+    """``id, component, text`` of documents that hold ``common`` or more keys also held in other components."""
+    of = found.select(F.col("node").alias("id"), "component")
+    held = postings.join(of, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    several = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    still_open = (
+        held.join(several.where("low < high"), "key")
+        .groupBy("id", "component")
+        .agg(F.count("*").alias("keys"))
+        .where(F.col("keys") >= common)
+    )
+    return texts.join(still_open.drop("keys"), "id").select("id", "component", "text")
+
+
+def rare_prefix_pairs(texts: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of different components that can be similar by their rarest shingles.
+
+    Put the n shingles of each set in one order, rarest first. Sets that share 80 % of their union
+    share one of the first n - 0.8 n + 1, whatever the order. Passages that many documents quote come
+    last in it, so they make no pairs. Shingles of one document only take up places and are not sorted.
+    """
+    sets = stored(texts.mapInArrow(_shingle_sets, "id long, component long, shingles array<long>"), "shingle-sets")
+    tokens = sets.select("id", F.explode("shingles").alias("shingle"))
+    holders = tokens.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = tokens.join(holders, "shingle").groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
+    )
+    places = F.expr(f"size(shared) + 1 - cast(ceil({MIN_PERCENT} * n / 100) as int)")
+    prefixes = stored(
+        sets.select("id", "component", F.size("shingles").alias("n"))
+        .join(shared, "id")
+        .where(places > 0)
+        .select(
+            "id",
+            "component",
+            "n",
+            F.size("shared").alias("size"),
+            F.posexplode(F.slice("shared", F.lit(1), places)["shingle"]).alias("at", "shingle"),
+        )
+        .select("id", "component", "n", F.expr("size - at").alias("left"), "shingle"),
+        "rare-shingles",
+    )
+    a, b = (
+        prefixes.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "left")]) for x in "ab"
+    )
+    return (
+        a.join(b, "shingle")
+        .where("id_a < id_b and component_a <> component_b")
+        # Sets can only have in common what stands from their first common shingle on.
+        .where(f"{100 + MIN_PERCENT} * least(left_a, left_b) >= {MIN_PERCENT} * (n_a + n_b)")
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .distinct()
     )
 
 
@@ -121,25 +178,16 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def grouped(keys: DataFrame, texts: DataFrame, plausible: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def grouped(keys: DataFrame, texts: DataFrame, plausible: Callable[[DataFrame], DataFrame], common: int) -> DataFrame:
     """The component of every document that is similar to another one, as ``node, component``.
 
-    ``keys`` has rows ``key, id``; ``texts`` has one row ``id, text`` for each id. ``plausible``
-    drops pairs that cannot be similar before their texts are read. The first pass compares each
-    member of a key with the key's heaviest member and settles most of every group. The second
-    compares members with more hubs where they still belong to different components. Similar documents
-    share many keys, so a pair that meets in one key only is not looked at there.
+    ``keys`` has rows ``key, id``; ``texts`` has one row ``id, text`` for each id. Similar documents
+    share ``common`` or more keys, and ``plausible`` drops pairs that do not before their texts are
+    read. The first pass compares each member of a key with the key's heaviest member and settles most
+    of every group. The second looks for every link that is left between different components.
     """
     postings = stored(shared_postings(keys), "postings")
     texts = stored(texts.join(postings.select("id").distinct(), "id", "left_semi"), "candidates")
-    links = stored(verified(plausible(hub_pairs(postings, 1)), texts), "first-links")
-    found = components(links)
-    a, b = (found.select(F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    apart = (
-        hub_pairs(postings, HUBS, keys=2)
-        .join(a, "a", "left")
-        .join(b, "b", "left")
-        .where("coalesce(in_a, a) <> coalesce(in_b, b)")
-        .select("a", "b")
-    )
-    return components(links.union(verified(plausible(apart), texts)))
+    links = stored(verified(plausible(hub_pairs(postings)), texts), "first-links")
+    apart = rare_prefix_pairs(open_texts(postings, components(links), texts, common))
+    return components(links.union(verified(apart, texts)))

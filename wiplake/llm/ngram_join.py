@@ -3,7 +3,8 @@
 Sort the shingles of two documents by any one order that holds for all documents: similar documents
 then tend to start alike. One order alone lets many unlike pairs through, so candidates must agree
 on the first shingle under three orders at once. Forty such triples of orders are tried, and pairs
-must agree in at least six of them before their texts are compared exactly.
+must agree in at least six of them before their texts are compared exactly. One more order, rarest
+shingle first, finds the links between the groups that this leaves.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return pairs.join(a, "a").join(b, "b").where(common >= MIN_AGREEING).select("a", "b")
 
     texts = docs.withColumnRenamed("doc_id", "id")
-    groups = grouped(nodes.select("id", F.explode("keys").alias("key")), texts, agreeing)
+    groups = grouped(nodes.select("id", F.explode("keys").alias("key")), texts, agreeing, MIN_AGREEING)
     return (
         prefixes.select("doc_id", "n_shingles", "same")
         .join(classes, F.expr("n_shingles > 0") & (prefixes["same"] == classes["same"]), "left")
