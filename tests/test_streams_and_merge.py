@@ -108,6 +108,17 @@ def test_upsert_is_idempotent_and_keeps_newer(spark, scratch):
     assert got == {1: "4", 2: "3"}
 
 
+def test_upsert_keeps_the_number_of_buckets(spark, scratch):
+    configure(spark)
+    target = os.path.join(scratch, "target")
+    rows = spark.range(50).withColumn("version", F.lit(1))
+    upsert_latest(spark, rows, target, "id", "version", buckets=8)
+    upsert_latest(spark, rows.withColumn("version", F.lit(2)), target, "id", "version", buckets=16)
+    got = read_table(spark, target)
+    assert got.columns == ["id", "version"]
+    assert sorted(tuple(r) for r in got.collect()) == [(i, 2) for i in range(50)]
+
+
 def test_job_upsert_stream_ignores_older_snapshots_arriving_late(spark, scratch):
     configure(spark)
     landing = os.path.join(scratch, "landing")

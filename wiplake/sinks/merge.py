@@ -6,6 +6,7 @@ version of each key among them and the batch, and writes those buckets back
 with dynamic partition overwrite; every other bucket is left alone. Keeping
 the newest version makes a merge idempotent: merging the same batch again
 changes nothing, and an older row arriving later never replaces a newer one.
+The number of buckets is stored with the rows, so that every merge uses the first one's.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from wiplake.sinks.writers import COMPRESSION, ROW_GROUP_BYTES
 from wiplake.sources import files
 
 BUCKET = "_bucket"
+BUCKETS = "_buckets"
 
 
 def bucket_of(key: str, buckets: int):
@@ -32,12 +34,18 @@ def upsert_latest(
     order: str,
     buckets: int = 64,
 ) -> None:
-    """Merge ``batch`` into ``target``: per ``key`` keep the row with the greatest ``order``."""
-    incoming = batch.withColumn(BUCKET, bucket_of(key, buckets))
+    """Merge ``batch`` into ``target``: per ``key`` keep the row with the greatest ``order``.
+
+    ``buckets`` counts for a new target only; an existing one keeps its own number.
+    """
+    known = files.exists(spark, target)
+    stored = spark.read.schema(f"{BUCKETS} int").parquet(target).first() if known else None
+    buckets = stored[BUCKETS] if stored and stored[BUCKETS] else buckets
+    incoming = batch.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket_of(key, buckets))
     touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
     if not touched:
         return
-    if files.exists(spark, target):
+    if known:
         current = spark.read.schema(incoming.schema).parquet(target).where(F.col(BUCKET).isin(touched))
         combined = current.unionByName(incoming)
     else:
@@ -45,7 +53,7 @@ def upsert_latest(
     # The merged rows are materialised first: the write replaces the folders they were read from.
     merged = latest_per_key(combined, [key], order).checkpoint()
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)
         .write.format("parquet")
         .option("compression", COMPRESSION)
         .option("parquet.block.size", str(ROW_GROUP_BYTES))
@@ -57,9 +65,9 @@ def upsert_latest(
 
 
 def read_table(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    """Read a merge target without its bucket column."""
+    """Read a merge target without its bucket columns."""
     reader = spark.read.format("parquet")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(target)
-    return df.drop(BUCKET)
+    return df.drop(BUCKET, BUCKETS)
