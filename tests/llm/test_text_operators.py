@@ -89,7 +89,7 @@ def test_links_among_documents_that_quote_one_passage(spark, words):
     rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, component long, text string")
     sets = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
     alike = {(a, b) for b in range(len(texts)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    pairs = links.rare_prefix_pairs(rows)
+    pairs = links.rare_prefix_pairs(rows.union(rows))
     assert alike >= {(i, 150 + i) for i in range(20)}
     assert {tuple(x) for x in links.verified(pairs, rows).collect()} == alike
     assert pairs.count() < 2 * len(alike) + 20

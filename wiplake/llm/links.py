@@ -95,8 +95,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         shingles, offsets = text_shingles(batch.column("text"))
         sets = [np.unique(shingles[s:e]).view(np.int64) for s, e in zip(offsets[:-1], offsets[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("component"), pa.array(sets, pa.list_(pa.int64()))],
-            names=["id", "component", "shingles"],
+            [*(batch.column(k) for k in ("id", "component", "version")), pa.array(sets, pa.list_(pa.int64()))],
+            names=["id", "component", "version", "shingles"],
         )
 
 
@@ -120,17 +120,21 @@ def rare_prefix_pairs(texts: DataFrame) -> DataFrame:
     Put the n shingles of each set in one order, rarest first. Sets that share 80 % of their union
     share one of the first n - 0.8 n + 1, whatever the order. Passages that many documents quote come
     last in it, so they make no pairs. Shingles of one document only take up places and are not sorted.
+    Rows that repeat an id and its text count once; other texts of the same id have sets of their own.
     """
-    sets = stored(texts.mapInArrow(_shingle_sets, "id long, component long, shingles array<long>"), "shingle-sets")
-    tokens = sets.select("id", F.explode("shingles").alias("shingle"))
+    versions = texts.distinct().select("id", "component", F.xxhash64("text").alias("version"), "text")
+    sets = stored(
+        versions.mapInArrow(_shingle_sets, "id long, component long, version long, shingles array<long>"), "shingle-sets"
+    )
+    tokens = sets.select("id", "version", F.explode("shingles").alias("shingle"))
     holders = tokens.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = tokens.join(holders, "shingle").groupBy("id").agg(
+    shared = tokens.join(holders, "shingle").groupBy("id", "version").agg(
         F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
     )
     places = F.expr(f"size(shared) + 1 - cast(ceil({MIN_PERCENT} * n / 100) as int)")
     prefixes = stored(
-        sets.select("id", "component", F.size("shingles").alias("n"))
-        .join(shared, "id")
+        sets.select("id", "version", "component", F.size("shingles").alias("n"))
+        .join(shared, ["id", "version"])
         .where(places > 0)
         .select(
             "id",
