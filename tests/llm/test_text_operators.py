@@ -61,6 +61,17 @@ def test_fingerprints_follow_descending_ids(spark, odd, words):
     assert fingerprints.fingerprint_stability(odd.limit(0)).count() == 0
 
 
+def test_fingerprints_group_near_copies_anywhere(spark, words):
+    r = random.Random(4)
+    base = [r.choices(words, k=120) for _ in range(40)]
+    texts = [" ".join(x) for x in base]
+    texts += [" ".join([*x[:-2], "new", "end"]) for x in base[:20]] + texts[:5] + ["", " "]
+    # The last row gives another document's text to an id that has a text of its own.
+    rows = fingerprints.fingerprint_stability(docs(spark, [*texts, texts[7]], [*range(len(texts)), 39])).collect()
+    got = sorted((x.doc_id, x.component_id) for x in rows)
+    assert got == sorted([*((i, i) for i in range(40)), *((40 + i, i) for i in range(20)), *((60 + i, i) for i in range(5)), (65, 65), (66, 66), (39, 7)])
+
+
 def test_near_copies_match_brute_force(spark, odd, words):
     r = random.Random(2)
     texts = []

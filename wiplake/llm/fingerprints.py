@@ -1,8 +1,11 @@
-"""MinHash fingerprints of documents, and how alike two of them are.
+"""MinHash fingerprints of documents, how alike two of them are, and the groups of near copies.
 
 A fingerprint keeps, for each of 128 random permutations, 16 bits of the lowest value among the
 text's five-word shingles. The share of equal positions in two fingerprints estimates the Jaccard
 similarity of the two shingle sets, with a standard error of at most 0.045.
+
+Documents whose fingerprints agree in any band of four positions are compared by their shingle sets.
+Those with a Jaccard similarity of 0.8 share one of the 32 bands but for once in 20 million pairs.
 """
 
 from __future__ import annotations
@@ -14,14 +17,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiplake.llm.links import grouped, stored
 from wiplake.llm.text import lowest_hashes, mixed, short_batches, text_shingles
 from wiplake.session import configure
 
 PERMUTATIONS = 128
+BAND_BYTES = 8  # four positions
 SEED = 20_011
+COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
@@ -113,28 +119,79 @@ def _fingerprint_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 pa.array(encoded(changed)),
                 pa.array(likeness(own[done], changed)),
                 pa.array(likeness(own[done], own[done + 1])),
+                pa.array([hashlib.md5(plain[i].encode()).digest() for i in done], pa.binary()),
             ],
-            names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
+            names=[*COLUMNS, "same"],
         )
 
 
+def _bands(fingerprint: Column) -> Column:
+    """One 64-bit key for each band of an encoded fingerprint."""
+    values = F.unbase64(fingerprint)
+    return F.array(
+        *[
+            F.xxhash64(F.lit(k), F.substring(values, k * BAND_BYTES + 1, BAND_BYTES))
+            for k in range(2 * PERMUTATIONS // BAND_BYTES)
+        ]
+    )
+
+
+def _groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``same_text, component_id`` of every text that has words, by its digest.
+
+    Equal texts are one node, named after the row with the smallest id that holds them, so copies
+    cost no comparisons and different texts of one id stay apart.
+    """
+    without_words = encoded(signatures(pa.array([""])))[0]
+    nodes = stored(
+        rows.where(F.col("doc_id").isNotNull() & (F.col("fingerprint") != without_words))
+        .groupBy(F.col("same").alias("same_text"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("fingerprint").alias("fingerprint"))
+        .withColumn("id", F.xxhash64("first_id", "same_text")),
+        "distinct-texts",
+    )
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    found = grouped(
+        nodes.select("id", F.explode(_bands(F.col("fingerprint"))).alias("key")),
+        docs.select(F.xxhash64("doc_id", digest).alias("id"), "text"),
+        lambda pairs: pairs,
+        1,
+    )
+    of = nodes.join(found, F.col("id") == F.col("node"), "left").select(
+        "same_text", "first_id", F.coalesce("component", "id").alias("component")
+    )
+    lowest = of.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return of.join(lowest, "component").select("same_text", "component_id")
+
+
 def fingerprint_stability(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and a half-replaced version of it, and compare them.
+    """Fingerprint every document and a half-replaced version of it, compare them, and group near copies.
 
     The replaced half comes from the next document by descending id; after the last comes the
     first. Null texts count as empty. Texts without words share one fingerprint and are like each
     other only. Rows that repeat an id follow each other in the order of their texts. Other columns
     are ignored; no rows give no rows.
+
+    Two texts link when the Jaccard similarity of their shingle sets is 0.8 or more; ``component_id``
+    is the smallest ``doc_id`` reachable over links, the document's own included. Texts without words
+    link with nothing, and neither do rows without an id.
     """
     configure(docs.sparkSession)
     short_batches(docs.sparkSession)
-    return with_following(docs).mapInArrow(
-        _fingerprint_runs,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double",
+    rows = stored(
+        with_following(docs).mapInArrow(
+            _fingerprint_runs,
+            "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+            "near_edited double, near_next double, same binary",
+        ),
+        "fingerprints",
+    )
+    linked = F.col("doc_id").isNotNull() & (F.col("same") == F.col("same_text"))
+    return rows.join(_groups(rows, docs), linked, "left").select(
+        *COLUMNS, F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents, with their stability under replacing half of the text."""
+    """Fingerprints of all documents, their stability under replacing half of the text, and near-copy groups."""
     return fingerprint_stability(spark.read.parquet(f"{tables_dir}/documents.parquet"))
