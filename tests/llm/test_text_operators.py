@@ -115,6 +115,25 @@ def test_repeated_lines_go_up_to_one_edit(spark, odd):
     assert line_dedup.documents_with_own_lines(odd.limit(0)).count() == 0
 
 
+def test_near_lines_match_brute_force(spark, words):
+    r = random.Random(6)
+    lines = []
+    for size in [*range(20, 130, 5), 200, 340, 341, 900]:
+        base = " ".join(r.choices(words, k=size))[:size]
+        for edits in (0, 1, 2, 3, size // 10, size // 10 + 2, 12, 13, 21):
+            line = list(base)
+            for at in sorted(r.sample(range(size), min(edits, size // 2)), reverse=True):
+                line[at : at + 1] = r.choice(["", "Z", line[at] + "Y"])
+            lines.append("".join(line))
+    table = spark.createDataFrame(list(enumerate(lines)), "i long, line string")
+    a, b = table.toDF("a", "line_a"), table.toDF("b", "line_b")
+    edits = line_dedup.allowed_edits("least(length(line_a), length(line_b))")
+    near = a.join(b).where(f"a < b and least(length(line_a), length(line_b)) >= 20 and levenshtein(line_a, line_b) <= {edits}")
+    repeats = {x.b for x in near.select("b").distinct().collect()} | {i for i, x in enumerate(lines) if x in lines[:i]}
+    got = {x.doc_id for x in line_dedup.without_repeated_lines(docs(spark, lines)).where("n_repeated = 1").collect()}
+    assert got == repeats and len(got) > 80
+
+
 def test_mix_meets_targets(spark, odd, words):
     r = random.Random(3)
     rows = [(i, " ".join(r.choices(words, k=r.randrange(5, 40))), "en", r.choice(["a", "b", "b", "c", None]), "", "", "") for i in range(600)]
