@@ -96,8 +96,11 @@ def mined(vectors):
 
 
 @pytest.mark.parametrize("block", [4096, 40])
-def test_negatives_are_those_of_brute_force(spark, monkeypatch, block):
+def test_negatives_are_those_of_brute_force(spark, monkeypatch, request, block):
     monkeypatch.setattr(hard_negatives, "BLOCK", block)
+    # Blocks must meet across partitions, which would otherwise be merged for so few rows.
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     r = random.Random(2)
     centres = [[r.gauss(0, 1) for _ in range(6)] for _ in range(4)]
     rows = [(i, [x + r.gauss(0, 0.7) for x in centres[i % 4]], str(r.randrange(3)), "extra") for i in range(150)]

@@ -86,6 +86,8 @@ def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarr
 
 def _scored(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Some anchors at a time, their scores with all rows and whether their labels are equal."""
+    if not len(anchors) or not len(rows):
+        return
     label = lambda table: np.asarray(table.column("label").to_pylist(), object)
     x, labels = _matrix(rows), label(rows)
     step = max(1, SCORES_AT_ONCE // max(len(rows), 1))
@@ -94,9 +96,15 @@ def _scored(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[pa.Table, np.nd
         yield some, inner_products(_matrix(some), x), label(some)[:, None] == labels
 
 
+POSITIVE_COLUMNS = pa.schema([(c, pa.int64()) for c in ("anchor_id", "positive_id", "positive_score")])
+NEGATIVE_COLUMNS = pa.schema(
+    [(c, pa.int64()) for c in ("anchor_id", "positive_id", "negative_id", "positive_score", "negative_score")]
+)
+
+
 def _positives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
-    ids, found = rows.column("vec_id").to_numpy(), []
+    ids, found = rows.column("vec_id").to_numpy(), [POSITIVE_COLUMNS.empty_table()]
     for some, scores, same in _scored(anchors, rows):
         own = some.column("vec_id").to_numpy()
         i, j = _best(scores, same & (own[:, None] != ids), POSITIVES)
@@ -106,7 +114,7 @@ def _positives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
 
 def _negatives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
-    ids, found = rows.column("vec_id").to_numpy(), []
+    ids, found = rows.column("vec_id").to_numpy(), [NEGATIVE_COLUMNS.empty_table()]
     for some, scores, same in _scored(anchors, rows):
         own = some.column("vec_id").to_numpy()
         positives = some.column("positives").to_pylist()
@@ -134,7 +142,7 @@ def _negatives(anchors: pa.Table, rows: pa.Table) -> pa.Table:
 
 def _in_blocks(anchors: DataFrame, rows: DataFrame, blocks: tuple[int, int]):
     """Every block of anchors beside every block of vectors, so that no task holds more than one of each."""
-    deal = lambda df, own, n, other, m: df.withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {n})")).withColumn(
+    deal = lambda df, own, n, other, m: df.withColumn(own, F.expr(f"cast(pmod(xxhash64(vec_id), {n}) as int)")).withColumn(
         other, F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
     )
     keys = ["size", "anchor_block", "block"]
