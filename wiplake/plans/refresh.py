@@ -14,11 +14,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wiplake.operators.current import current_moves
 from wiplake.plans import tables
-from wiplake.plans.jobs import JobResult, read_result, run_job
-from wiplake.plans.tables import TableSpec
+from wiplake.plans.jobs import JobResult, prepare, read_result, run_job
+from wiplake.plans.tables import TableSpec, project
 from wiplake.session import configure, work_path
+from wiplake.sinks.months import merge_newest, read_months
 from wiplake.sinks.writers import read_output
 from wiplake.sources import files
 from wiplake.sources.landing import landed_path
@@ -137,13 +140,31 @@ def read_month(spark: SparkSession, dest: str, month: str, schema) -> DataFrame:
     return read_output(spark, dest, schema).where(F.col("month") == F.lit(month).cast("date"))
 
 
+def refresh_current_moves(spark: SparkSession, source: str, dest: str) -> set[str]:
+    """Bring the moves landed at ``source`` into the monthly table of current moves at ``dest``.
+
+    A move stands in the month of its newest version only, and months without a change keep their files.
+    Returns the months written.
+    """
+    configure(spark)
+    moves = current_moves(prepare(spark, tables.CURRENT_MOVES, source))
+    return merge_newest(moves, dest, "move_trx_id", "last_update_date")
+
+
+def read_current_moves(spark: SparkSession, dest: str, landed: T.StructType) -> DataFrame:
+    """The monthly table of current moves; ``landed`` is the schema of the landed moves."""
+    return read_months(spark, dest, project(spark.createDataFrame([], landed), tables.CURRENT_MOVES).schema)
+
+
 __all__ = [
     "Manifest",
     "ManifestError",
     "month_partition_extract",
+    "read_current_moves",
     "read_month",
     "read_result",
     "refresh",
+    "refresh_current_moves",
     "refresh_report",
     "validate",
 ]

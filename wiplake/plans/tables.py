@@ -9,7 +9,7 @@ writing live in :mod:`wiplake.plans.jobs`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +79,11 @@ WIP_MOVE_TRANSACTIONS = TableSpec(
     lineage=None,
 )
 
+# The same columns with the time that tells versions of a move apart.
+CURRENT_MOVES = replace(
+    WIP_MOVE_TRANSACTIONS, name="current_moves", columns=(*WIP_MOVE_TRANSACTIONS.columns, Col("last_update_date"))
+)
+
 WIP_MOVE_TRX_EQP = TableSpec(
     name="wip_move_trx_eqp",
     source="wip_move_trx_eqp",

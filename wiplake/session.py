@@ -18,6 +18,8 @@ SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Parquet outputs store timestamps as INT64 microseconds, not legacy INT96.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Nanosecond timestamps are read as whole numbers, which scans of landed tables convert.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.sql.adaptive.enabled": "true",
     # File count follows data size instead of the number of cores.
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",

@@ -22,4 +22,5 @@ def footer_report(spark: SparkSession, dest: str) -> DataFrame:
     paths = output_files(spark, dest)
     frame = spark.createDataFrame([(p,) for p in paths], "path string")
     n = max(1, min(len(paths), spark.sparkContext.defaultParallelism * 2))
-    return frame.repartition(n).mapInPandas(footers.footer_rows, footers.FOOTER_SCHEMA)
+    store = footers.store_settings(spark)
+    return frame.repartition(n).mapInPandas(lambda batches: footers.footer_rows(batches, store), footers.FOOTER_SCHEMA)

@@ -18,11 +18,25 @@ FOOTER_SCHEMA = (
 )
 
 
-def arrow_filesystem(uri: str):
+S3A_SETTINGS = {
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.endpoint.region": "region",
+}
+
+
+def store_settings(spark) -> dict[str, str]:
+    """The session's object-store settings as arguments of pyarrow's S3 file system."""
+    conf = spark._jsc.hadoopConfiguration()
+    return {name: conf.get(key) for key, name in S3A_SETTINGS.items() if conf.get(key)}
+
+
+def arrow_filesystem(uri: str, store: dict[str, str] | None = None):
     """A pyarrow file system and path for a file URI.
 
-    Local ``file:`` URIs work everywhere; ``s3a://`` URIs use the endpoint and
-    keys of the ``AWS_*`` variables in the executor environment.
+    Local ``file:`` and ``hdfs:`` URIs work everywhere; ``s3a://`` URIs use ``store``, and what it lacks
+    comes from the executor's ``AWS_*`` variables.
     """
     from pyarrow import fs as pafs
 
@@ -30,26 +44,29 @@ def arrow_filesystem(uri: str):
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), unquote(parsed.path)
     if parsed.scheme in ("s3a", "s3"):
-        return pafs.S3FileSystem(), f"{parsed.netloc}{unquote(parsed.path)}"
+        return pafs.S3FileSystem(**(store or {})), f"{parsed.netloc}{unquote(parsed.path)}"
+    if parsed.scheme == "hdfs":
+        return pafs.HadoopFileSystem(parsed.hostname or "default", parsed.port or 0), unquote(parsed.path)
     raise ValueError(f"cannot read footers of {parsed.scheme}:// files in tasks")
 
 
-def schema_rows(batches):
-    """(path, schema text) for each file path of the input batches."""
+def schema_rows(batches, store: dict[str, str] | None = None):
+    """Path, schema text and names of the nanosecond columns for each file path of the input batches."""
     import pandas as pd
     import pyarrow.parquet as pq
 
     for batch in batches:
-        out = []
+        schemas, nanoseconds = [], []
         for uri in batch["path"]:
-            fs, local = arrow_filesystem(uri)
+            fs, local = arrow_filesystem(uri, store)
             with fs.open_input_file(local) as handle:
                 schema = pq.read_schema(handle)
-            out.append(";".join(f"{f.name}:{f.type}" for f in schema))
-        yield pd.DataFrame({"path": batch["path"], "schema": out})
+            schemas.append(";".join(f"{f.name}:{f.type}" for f in schema))
+            nanoseconds.append([f.name for f in schema if str(f.type).startswith("timestamp[ns")])
+        yield pd.DataFrame({"path": batch["path"], "schema": schemas, "nanoseconds": nanoseconds})
 
 
-def footer_rows(batches):
+def footer_rows(batches, store: dict[str, str] | None = None):
     """Rows, row groups, codecs and size of each file path of the input batches."""
     import pandas as pd
     import pyarrow.parquet as pq
@@ -58,7 +75,7 @@ def footer_rows(batches):
     for batch in batches:
         rows = []
         for uri in batch["path"]:
-            fs, local = arrow_filesystem(uri)
+            fs, local = arrow_filesystem(uri, store)
             with fs.open_input_file(local) as handle:
                 meta = pq.ParquetFile(handle).metadata
                 size = handle.size()

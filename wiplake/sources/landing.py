@@ -4,19 +4,20 @@ A landed table is the unordered bag of rows of all ``*.parquet`` files directly
 inside one folder. Duplicate rows are kept, ``key=value`` path segments never
 become columns, files whose schemas drifted are aligned by column name (case
 ignored, absent columns NULL, differing types widened), and each row can carry
-the URI of the file it came from.
+the URI of the file it came from. Timestamps in nanoseconds lose their digits
+beyond the microsecond, which Spark does not hold.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wiplake.sources import files
-from wiplake.sources import footers as footers_mod
+from wiplake.session import configure
+from wiplake.sources import files, footers
 from wiplake.sources.schemas import SchemaConflict, merge_schemas
 
 LINEAGE_COLUMN = "filename"
@@ -58,13 +59,20 @@ def scan_landed(
     if not matched:
         raise FileNotFoundError(f"no landed Parquet files match {pattern}")
     try:
-        df = spark.read.option("mergeSchema", "true").parquet(pattern)
-        _check_unique_names(df.schema)
+        schema = _merged_schema(spark, pattern)
+        _check_unique_names(schema)
     except Exception as err:
         if not _is_merge_failure(err):
             raise
         return _scan_drifted(spark, matched, lineage)
-    return _with_lineage(df, lineage)
+    return _with_lineage(spark.read.schema(schema).parquet(pattern), lineage)
+
+
+def _merged_schema(spark: SparkSession, pattern: str) -> T.StructType:
+    """The schema of all files, read in a session of its own that refuses nanosecond timestamps."""
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.legacy.parquet.nanosAsLong", "false")
+    return strict.read.option("mergeSchema", "true").parquet(pattern).schema
 
 
 def scan_table(
@@ -104,6 +112,7 @@ def _is_merge_failure(err: Exception) -> bool:
             "Failed to merge",
             "AMBIGUOUS",
             "PARQUET_COLUMN_DATA_TYPE_MISMATCH",
+            "PARQUET_TYPE_ILLEGAL",
             "CANNOT_MERGE_INCOMPATIBLE_DATA_TYPE",
         )
     )
@@ -115,9 +124,13 @@ def _scan_drifted(spark: SparkSession, matched: list[str], lineage: str | None)
     File footers are read by executors; the driver only sees the few distinct
     schemas and the file list it needs to plan the scans.
     """
-    groups = _files_by_schema(spark, matched)
-    group_frames = [spark.read.parquet(*paths) for paths in groups]
-    merged = merge_schemas([g.schema for g in group_frames])
+    configure(spark)
+    group_frames = []
+    for paths, nanoseconds in _files_by_schema(spark, matched):
+        group = _with_lineage(spark.read.parquet(*paths), lineage)
+        group_frames.append(group.withColumns({c: _from_nanoseconds(c) for c in nanoseconds}))
+    tables = [g.drop(lineage) if lineage else g for g in group_frames]
+    merged = merge_schemas([t.schema for t in tables])
     aligned = []
     for g in group_frames:
         by_name = {f.name.lower(): f.name for f in g.schema.fields}
@@ -127,22 +140,34 @@ def _scan_drifted(spark: SparkSession, matched: list[str], lineage: str | None)
             if src is None:
                 cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             else:
-                cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
+                cols.append(F.col(_quoted(src)).cast(field.dataType).alias(field.name))
         if lineage is not None:
-            if lineage.lower() in by_name:
-                raise ValueError(
-                    f"the landed table already has a column {lineage!r}; name the lineage column differently"
-                )
-            cols.append(F.col("_metadata.file_path").alias(lineage))
+            cols.append(F.col(lineage))
         aligned.append(g.select(*cols))
     return reduce(DataFrame.unionByName, aligned)
 
 
-def _files_by_schema(spark: SparkSession, matched: list[str]) -> list[list[str]]:
-    """Group files by footer schema; groups are ordered by their first file."""
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _from_nanoseconds(column: str) -> Column:
+    """Nanoseconds since 1970 as a zone-less timestamp, rounded down to the microsecond."""
+    column = _quoted(column)
+    micros = f"{column} div 1000 - if({column} % 1000 < 0, 1, 0)"
+    return F.expr(f"timestampadd(MICROSECOND, {micros}, timestamp_ntz'1970-01-01 00:00:00')")
+
+
+def _files_by_schema(spark: SparkSession, matched: list[str]) -> list[tuple[list[str], list[str]]]:
+    """Files of each footer schema and their nanosecond columns, ordered by the first file."""
     paths = spark.createDataFrame([(p,) for p in matched], "path string")
     n = max(1, min(len(matched) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
-    footers = paths.repartition(n).mapInPandas(footers_mod.schema_rows, "path string, schema string")
-    rows = footers.groupBy("schema").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    groups = [sorted(r["paths"]) for r in rows.collect()]
-    return sorted(groups, key=lambda g: g[0])
+    store = footers.store_settings(spark)
+    rows = paths.repartition(n).mapInPandas(
+        lambda batches: footers.schema_rows(batches, store), "path string, schema string, nanoseconds array<string>"
+    )
+    groups: dict[str, tuple[list[str], list[str]]] = {}
+    # One row per file of a list that the driver holds already.
+    for row in sorted(rows.collect(), key=lambda r: r.path):
+        groups.setdefault(row.schema, ([], row.nanoseconds))[0].append(row.path)
+    return list(groups.values())
