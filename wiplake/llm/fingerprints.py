@@ -177,7 +177,8 @@ def fingerprint_stability(docs: DataFrame) -> DataFrame:
     link with nothing, and neither do rows without an id.
     """
     configure(docs.sparkSession)
-    short_batches(docs.sparkSession)
+    # Hashing takes many times the memory of the texts.
+    short_batches(docs.sparkSession, megabytes=8)
     rows = stored(
         with_following(docs).mapInArrow(
             _fingerprint_runs,

@@ -23,9 +23,10 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def short_batches(spark: SparkSession, rows: int = 500) -> None:
+def short_batches(spark: SparkSession, rows: int = 500, megabytes: int = 64) -> None:
     """Hand Python workers few rows at a time, since one text can be many megabytes."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
