@@ -124,7 +124,8 @@ def learn(labelled: DataFrame, vocabulary: str, texts_each: int = TRAINING_TEXTS
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    chosen = labelled.join(sizes, "lang").where(
+    # One row per language, so that no text moves before it is chosen.
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(
         F.expr(f"pmod(xxhash64(doc_id, 'language'), 1000000) * texts < {texts_each} * 1000000L")
     )
 

@@ -186,10 +186,12 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 yield pa.RecordBatch.from_pylist(found, schema)
 
     short_batches(index.sparkSession)
+    # The index is small, so the number of tasks must come from what it points to.
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // BLOCK_BYTES)
     block = F.floor(F.col("offset") / BLOCK_BYTES)
     return (
         index.select("archive", "offset", "length")
-        .repartition("archive", block)
+        .repartition(tasks, "archive", block)
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(read, RECORD)
     )
