@@ -191,7 +191,9 @@ def grouped(keys: DataFrame, texts: DataFrame, plausible: Callable[[DataFrame],
     of every group. The second looks for every link that is left between different components.
     """
     postings = stored(shared_postings(keys), "postings")
-    texts = stored(texts.join(postings.select("id").distinct(), "id", "left_semi"), "candidates")
+    # Once the ids are written, Spark knows their size and moves no texts if they are few.
+    ids = stored(postings.select("id").distinct(), "candidate-ids")
+    texts = stored(texts.join(ids, "id", "left_semi"), "candidates")
     links = stored(verified(plausible(hub_pairs(postings)), texts), "first-links")
     apart = rare_prefix_pairs(open_texts(postings, components(links), texts, common))
     return components(links.union(verified(apart, texts)))
