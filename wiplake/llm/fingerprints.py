@@ -4,8 +4,8 @@ A fingerprint keeps, for each of 128 random permutations, 16 bits of the lowest
 text's five-word shingles. The share of equal positions in two fingerprints estimates the Jaccard
 similarity of the two shingle sets, with a standard error of at most 0.045.
 
-Documents whose fingerprints agree in any band of four positions are compared by their shingle sets.
-Those with a Jaccard similarity of 0.8 share one of the 32 bands but for once in 20 million pairs.
+Documents whose fingerprints agree in bands of four positions are compared by their shingle sets. Those with
+a Jaccard similarity of 0.8 share two of the 32 bands but for once in 900,000 pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from wiplake.session import configure
 
 PERMUTATIONS = 128
 BAND_BYTES = 8  # four positions
+SHARED_BANDS = 2
 SEED = 20_011
 COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
@@ -155,7 +156,7 @@ def _groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
         nodes.select("id", F.explode(_bands(F.col("fingerprint"))).alias("key")),
         docs.select(F.xxhash64("doc_id", digest).alias("id"), "text"),
         lambda pairs: pairs,
-        1,
+        SHARED_BANDS,
     )
     of = nodes.join(found, F.col("id") == F.col("node"), "left").select(
         "same_text", "first_id", F.coalesce("component", "id").alias("component")
