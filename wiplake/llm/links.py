@@ -105,13 +105,15 @@ def open_texts(postings: DataFrame, found: DataFrame, texts: DataFrame, common:
     of = found.select(F.col("node").alias("id"), "component")
     held = postings.join(of, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     several = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    still_open = (
+    still_open = stored(
         held.join(several.where("low < high"), "key")
         .groupBy("id", "component")
         .agg(F.count("*").alias("keys"))
         .where(F.col("keys") >= common)
+        .select("id", "component"),
+        "open-ids",
     )
-    return texts.join(still_open.drop("keys"), "id").select("id", "component", "text")
+    return texts.join(still_open, "id").select("id", "component", "text")
 
 
 def rare_prefix_pairs(texts: DataFrame) -> DataFrame:
@@ -174,7 +176,13 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """The pairs whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    Pairs and ids are written first. Spark then knows their size, and if they are few it moves no other texts.
+    """
+    pairs = stored(pairs, "pairs")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    texts = stored(texts.join(ids, "id", "left_semi"), "compared-texts")
     return (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -191,9 +199,6 @@ def grouped(keys: DataFrame, texts: DataFrame, plausible: Callable[[DataFrame],
     of every group. The second looks for every link that is left between different components.
     """
     postings = stored(shared_postings(keys), "postings")
-    # Once the ids are written, Spark knows their size and moves no texts if they are few.
-    ids = stored(postings.select("id").distinct(), "candidate-ids")
-    texts = stored(texts.join(ids, "id", "left_semi"), "candidates")
     links = stored(verified(plausible(hub_pairs(postings)), texts), "first-links")
     apart = rare_prefix_pairs(open_texts(postings, components(links), texts, common))
     return components(links.union(verified(apart, texts)))
