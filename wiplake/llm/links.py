@@ -19,13 +19,23 @@ from wiplake.llm.text import text_shingles
 from wiplake.session import work_path
 
 MIN_PERCENT = 80
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder and read it back, so that lost executors cost little."""
-    path = work_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table to the shared work folder and read it back, so that lost executors cost little.
+
+    Nothing reads the shuffle files behind it again, so Spark removes them once the table is written.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def components(edges: DataFrame) -> DataFrame:
