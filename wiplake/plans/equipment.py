@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiplake.functions.codes import COMPLETE_STATUSES
+from wiplake.operators.current import current_jobs
 from wiplake.operators.sessions import gap_sessions, previous_times
 from wiplake.plans.common import MICROS_PER_HOUR, load, ts, unique_by
-from wiplake.plans.sql_text import month_sql, ts_sql
+from wiplake.plans.sql_text import CURRENT_JOBS, month_sql, ts_sql
 
 RUNS = "wip_move_trx_eqp"
 
@@ -65,6 +67,40 @@ def equipment_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def equipment_scrap_commonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrap rate of the finished jobs each machine ran an operation for, and of those that ran it elsewhere.
+
+    A job counts once for a machine and operation, however many runs it has there; cancelled runs do not
+    count. The jobs that never were on the machine are the operation's total less the machine's own, so
+    machines are not paired with each other.
+    """
+    jobs = current_jobs(load(spark, tables_dir, "wip_job_entities")).where(
+        F.col("job_status_code").isin(*COMPLETE_STATUSES) & F.col("scrap_qty").isNotNull()
+    )
+    runs = load(spark, tables_dir, RUNS).where("equipment_id is not null and cancel_run_end_move_trx_id is null")
+    ran = runs.select("operation_id", "equipment_id", "job_id").distinct().join(
+        jobs.select("job_id", "scrap_qty", "release_qty"), "job_id"
+    )
+    machines = ran.groupBy("operation_id", "equipment_id").agg(
+        F.count("*").alias("jobs"), F.sum("scrap_qty").alias("scrap"), F.sum("release_qty").alias("released")
+    )
+    totals = (
+        ran.groupBy("operation_id", "job_id")
+        .agg(F.first("scrap_qty").alias("scrap_qty"), F.first("release_qty").alias("release_qty"))
+        .groupBy("operation_id")
+        .agg(F.count("*").alias("all_jobs"), F.sum("scrap_qty").alias("all_scrap"), F.sum("release_qty").alias("all_released"))
+    )
+    rate = lambda scrap, released: F.when(released != 0, scrap / released)
+    return machines.join(totals, "operation_id").select(
+        "operation_id",
+        "equipment_id",
+        "jobs",
+        rate(F.col("scrap"), F.col("released")).alias("scrap_rate"),
+        (F.col("all_jobs") - F.col("jobs")).alias("other_jobs"),
+        rate(F.col("all_scrap") - F.col("scrap"), F.col("all_released") - F.col("released")).alias("other_scrap_rate"),
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
 
 _RUNS_SQL = f"""
@@ -101,3 +137,20 @@ SELECT equipment_id, CAST(t AS DATE) AS run_day, sum(n) AS runs, count(h) AS gap
        sum(h) AS idle_hours, max(h) AS max_idle_hours
 FROM g GROUP BY 1, 2
 """
+
+EQUIPMENT_SCRAP_COMMONALITY_SQL = f"""
+WITH x AS (SELECT DISTINCT r.operation_id, r.equipment_id, r.job_id, j.scrap_qty, j.release_qty
+           FROM wip_move_trx_eqp r JOIN {CURRENT_JOBS} AS j USING (job_id)
+           WHERE r.equipment_id IS NOT NULL AND r.cancel_run_end_move_trx_id IS NULL
+             AND j.job_status_code IN ('4', '5', '12') AND j.scrap_qty IS NOT NULL),
+p AS (SELECT DISTINCT operation_id, equipment_id FROM x),
+o AS (SELECT DISTINCT operation_id, job_id, scrap_qty, release_qty FROM x),
+f AS (SELECT p.operation_id, p.equipment_id, o.scrap_qty AS s, o.release_qty AS q, x.job_id IS NOT NULL AS here
+      FROM p JOIN o USING (operation_id)
+      LEFT JOIN x ON x.operation_id = p.operation_id AND x.equipment_id = p.equipment_id AND x.job_id = o.job_id)
+SELECT operation_id, equipment_id, count(*) FILTER (WHERE here) AS jobs,
+       sum(s) FILTER (WHERE here) / nullif(sum(q) FILTER (WHERE here), 0) AS scrap_rate,
+       count(*) FILTER (WHERE NOT here) AS other_jobs,
+       sum(s) FILTER (WHERE NOT here) / nullif(sum(q) FILTER (WHERE NOT here), 0) AS other_scrap_rate
+FROM f GROUP BY 1, 2
+"""

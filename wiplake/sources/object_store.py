@@ -48,6 +48,19 @@ class ObjectStore:
             out["spark.hadoop.fs.s3a.endpoint.region"] = self.region
         return out
 
+    @staticmethod
+    def commit_settings() -> dict[str, str]:
+        """Settings by which output files are uploaded once to their final place, and not renamed on commit.
+
+        They need the ``spark-hadoop-cloud`` module and go into the session builder. Writes that replace
+        single partitions do not work with them; publishing whole tables to the catalog does.
+        """
+        return {
+            "spark.hadoop.fs.s3a.committer.name": "magic",
+            "spark.sql.sources.commitProtocolClass": "org.apache.spark.internal.io.cloud.PathOutputCommitProtocol",
+            "spark.sql.parquet.output.committer.class": "org.apache.spark.internal.io.cloud.BindingParquetOutputCommitter",
+        }
+
     def apply(self, spark) -> None:
         """Set the connector settings on a running session's Hadoop configuration."""
         conf = spark._jsc.hadoopConfiguration()
