@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from wiplake.operators.bom import active_lines, simple_paths, strongly_connected
+from wiplake.operators.bom import active_lines, exploded, simple_paths, strongly_connected
 from wiplake.operators.current import latest_per_key
 from wiplake.operators.quantiles import lower_quantiles
 from wiplake.operators.sessions import gap_sessions, previous_times
@@ -178,3 +178,14 @@ def test_latest_per_key_keeps_newest(spark):
         "id bigint, last_update_date timestamp_ntz, v string",
     )
     assert sorted((r["id"], r["v"]) for r in latest_per_key(df, ["id"]).collect()) == [(1, "b"), (2, "c")]
+
+def test_bills_with_many_paths_finish(spark):
+    # Each level uses two sub-assemblies that both use the next level: 2**25 paths to the last item.
+    rows = [(a, b) for level in range(25) for a, b in ((3 * level, 3 * level + 1), (3 * level, 3 * level + 2), (3 * level + 1, 3 * level + 3), (3 * level + 2, 3 * level + 3))]
+    # A cycle on the way multiplies the paths through it.
+    rows += [(75, 76), (76, 77), (77, 75), (76, 78), (77, 78)]
+    lines = spark.createDataFrame([(a, b, 1.0) for a, b in rows], "assembly_item_id bigint, component_item_id bigint, component_quantity double")
+    got = {x.component_item_id: x for x in exploded(lines).where("root_item_id = 0").collect()}
+    assert (got[75].qty, got[75].min_level, got[75].max_level) == (2**25, 50, 50)
+    assert (got[78].qty, got[78].min_level, got[78].max_level) == (2**26, 52, 53)
+    assert len(got) == 78

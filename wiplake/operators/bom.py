@@ -6,16 +6,19 @@ the shared checkpoint folder so lineage stays short and a lost executor only
 recomputes one level. No step collects rows to the driver; only the row
 count of the new frontier is read to decide whether to stop.
 
-Explosion follows simple paths (no item twice on a path), which also stops at
-cycles. Parallel lines between the same two items are added up first: the sum
-over paths of products of line quantities equals the product of those sums,
-so each (assembly, component) pair is one edge.
+Paths never hold an item twice, which stops at cycles. Parallel lines between the
+same two items are added up first: the sum over paths of products of line
+quantities equals the product of those sums, so each (assembly, component) pair is
+one edge. Paths are listed one by one only inside cycles. Between cycles the graph
+cannot return to an item, so all paths from a root to an item are kept as one row
+and continue together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def active_lines(structure: DataFrame) -> DataFrame:
@@ -78,6 +81,67 @@ def simple_paths(lines: DataFrame) -> DataFrame:
     return out
 
 
+def _summed(paths: DataFrame) -> DataFrame:
+    """One row per root and component for all its paths."""
+    return paths.groupBy("root_item_id", "component_item_id").agg(
+        F.min("min_level").alias("min_level"), F.max("max_level").alias("max_level"), F.sum("qty").alias("qty")
+    )
+
+
+def _continued(paths: DataFrame, by: DataFrame) -> DataFrame:
+    """Every path of ``paths`` followed by every path of ``by`` that starts where it ends, summed."""
+    then = by.select(
+        F.col("root_item_id").alias("component_item_id"),
+        F.col("component_item_id").alias("_to"),
+        F.col("min_level").alias("_min"),
+        F.col("max_level").alias("_max"),
+        F.col("qty").alias("_qty"),
+    )
+    return _summed(
+        paths.join(then, "component_item_id").select(
+            "root_item_id",
+            F.col("_to").alias("component_item_id"),
+            (F.col("min_level") + F.col("_min")).alias("min_level"),
+            (F.col("max_level") + F.col("_max")).alias("max_level"),
+            (F.col("qty") * F.col("_qty")).alias("qty"),
+        )
+    )
+
+
+def exploded(lines: DataFrame) -> DataFrame:
+    """Fewest and most lines and the total quantity of all simple paths between two items.
+
+    Returns ``root_item_id, component_item_id, min_level, max_level, qty``. A path that left a cycle never
+    comes back to it, so it is a path inside a cycle, a line to another part of the graph, a path inside
+    a cycle there, and so on. Each round adds one line between parts and one row per pair of items,
+    however many paths lead from one to the other.
+    """
+    cycles = strongly_connected(lines.withColumn("disable_date", F.lit(None).cast(T.StringType()))).select("item_id", "cycle_id").checkpoint()
+    ends = [cycles.select(F.col("item_id").alias(f"{end}_item_id"), F.col("cycle_id").alias(f"_{end}")) for end in ("assembly", "component")]
+    edges = (
+        pair_edges(lines)
+        .where("assembly_item_id <> component_item_id")
+        .join(ends[0], "assembly_item_id", "left")
+        .join(ends[1], "component_item_id", "left")
+        .withColumn("inside", F.coalesce(F.col("_assembly") == F.col("_component"), F.lit(False)))
+        .checkpoint()
+    )
+    inside = edges.where("inside").select("assembly_item_id", "component_item_id", F.col("qty").alias("component_quantity"))
+    level = F.col("level")
+    within = _summed(simple_paths(inside).withColumns({"min_level": level, "max_level": level})).checkpoint()
+    between = edges.where("not inside").select(
+        F.col("assembly_item_id").alias("root_item_id"), "component_item_id", F.lit(1).alias("min_level"), F.lit(1).alias("max_level"), "qty"
+    )
+    step = between.unionByName(_continued(between, within))
+    step = _summed(step).checkpoint()
+    frontier = _summed(step.unionByName(_continued(within, step))).checkpoint()
+    found = within
+    while not frontier.isEmpty():
+        found = found.unionByName(frontier)
+        frontier = _continued(frontier, step).checkpoint()
+    return _summed(found)
+
+
 def _distinct_edges(structure: DataFrame) -> DataFrame:
     return (
         structure.where(F.col("disable_date").isNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiplake.functions.codes import OPEN_STATUSES
-from wiplake.operators.bom import active_lines, simple_paths, strongly_connected
+from wiplake.operators.bom import active_lines, exploded, strongly_connected
 from wiplake.operators.current import current_jobs
 from wiplake.plans.common import load, ts
 from wiplake.plans.sql_text import CURRENT_JOBS, month_sql, ts_sql
@@ -16,10 +16,8 @@ STRUCTURE = "sdm_item_structure"
 
 def explode_bills(lines: DataFrame) -> DataFrame:
     """Per (root, component) reached by a path: fewest lines and total quantity over paths."""
-    return (
-        simple_paths(lines)
-        .groupBy("root_item_id", "component_item_id")
-        .agg(F.min("level").cast("int").alias("min_level"), F.sum("qty").alias("extended_qty"))
+    return exploded(lines).select(
+        "root_item_id", "component_item_id", F.col("min_level").cast("int").alias("min_level"), F.col("qty").alias("extended_qty")
     )
 
 
@@ -30,18 +28,14 @@ def bom_explosion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def where_used(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every component, every assembly using it directly or through sub-assemblies."""
-    paths = simple_paths(active_lines(load(spark, tables_dir, STRUCTURE)))
-    return paths.groupBy(
-        F.col("component_item_id"), F.col("root_item_id").alias("used_in_item_id")
-    ).agg(F.min("level").cast("int").alias("min_level"))
+    bills = explode_bills(active_lines(load(spark, tables_dir, STRUCTURE)))
+    return bills.select("component_item_id", F.col("root_item_id").alias("used_in_item_id"), "min_level")
 
 
 def bom_low_level_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's low-level code: the most lines on any path ending at it (0 for tops)."""
     lines = active_lines(load(spark, tables_dir, STRUCTURE))
-    deepest = simple_paths(lines).groupBy(F.col("component_item_id").alias("item_id")).agg(
-        F.max("level").alias("deepest")
-    )
+    deepest = exploded(lines).groupBy(F.col("component_item_id").alias("item_id")).agg(F.max("max_level").alias("deepest"))
     items = (
         lines.select(F.col("assembly_item_id").alias("item_id"))
         .union(lines.select(F.col("component_item_id").alias("item_id")))
