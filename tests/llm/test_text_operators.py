@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -115,6 +116,22 @@ def test_repeated_lines_go_up_to_one_edit(spark, odd):
     assert line_dedup.documents_with_own_lines(odd.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    texts = ["first line\nof its own", "second line\nfirst line"]
+    got = sorted(x.text for x in line_dedup.without_repeated_lines(docs(spark, texts, [7, 7])).collect())
+    # Which text of an id comes first is set by a hash.
+    assert got in (sorted([texts[0], "second line"]), sorted(["of its own", texts[1]]))
+
+
+def test_extra_columns_of_any_name_are_kept(spark):
+    names = ["of", "from", "copy", "repeats", "repeated", "doc", "own", "mix", "place", "same"]
+    df = docs(spark, ["one line\nanother", "one line\nmore of it"]).withColumns({x: F.lit(x) for x in names})
+    for result in (line_dedup.documents_with_own_lines(df), mixing.mixed_documents(df)):
+        rows = result.collect()
+        assert result.columns == df.columns and rows
+        assert all(row[x] == x for row in rows for x in names)
+
+
 def test_near_lines_match_brute_force(spark, words):
     r = random.Random(6)
     lines = []

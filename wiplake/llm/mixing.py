@@ -150,6 +150,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them: some not at all, some twice."""
     # Equal ids are taken alike, so the lower bound over a repeated id is its common value.
-    taken = mixed_sizes(docs).groupBy(F.col("doc_id").alias("of"), F.col("source").alias("from")).agg(F.min("repeats").alias("repeats"))
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & F.col("source").eqNullSafe(F.col("from"))
-    return docs.join(taken, same).select(*docs.columns, F.explode(F.array_repeat(F.lit(1), F.col("repeats"))).alias("copy")).select(docs.columns)
+    taken = mixed_sizes(docs).groupBy("doc_id", "source").agg(F.min("repeats").alias("repeats"))
+    # As one column each, the two sides cannot have names in common.
+    rows = docs.select(F.struct("*").alias("doc")).join(
+        taken.select(F.struct("*").alias("mix")), F.expr("doc.doc_id <=> mix.doc_id and doc.source <=> mix.source")
+    )
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("mix.repeats")))).select("doc.*")
