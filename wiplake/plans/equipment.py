@@ -1,15 +1,16 @@
-"""Reports over equipment runs: monthly run counts, work sessions and idle gaps."""
+"""Reports over equipment runs: monthly run counts, work sessions, idle gaps, and machines and jobs behind scrap."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiplake.functions.codes import COMPLETE_STATUSES
-from wiplake.operators.current import current_jobs
+from wiplake.functions.codes import COMPLETE_STATUSES, move_type
+from wiplake.operators.current import current_jobs, current_moves
+from wiplake.operators.preceding import with_latest_before
 from wiplake.operators.sessions import gap_sessions, previous_times
-from wiplake.plans.common import MICROS_PER_HOUR, load, ts, unique_by
-from wiplake.plans.sql_text import CURRENT_JOBS, month_sql, ts_sql
+from wiplake.plans.common import MICROS_PER_HOUR, hours_between, load, ts, unique_by
+from wiplake.plans.sql_text import CURRENT_JOBS, CURRENT_MOVES, MOVE_TYPE, month_sql, ts_sql
 
 RUNS = "wip_move_trx_eqp"
 
@@ -101,6 +102,46 @@ def equipment_scrap_commonality(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def scrap_exposed_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs that ran on a machine within 24 hours of another job's run that led to scrap.
+
+    The suspect run of a scrap move is the last one of its job and step that ended before it; runs that
+    ended together are all suspect. Runs meet suspects of their machine by calendar day, so work grows
+    with what a machine does within two days.
+    """
+    moves = current_moves(load(spark, tables_dir, "wip_move_transactions"))
+    scrap = (
+        moves.where(move_type() == "S")
+        .select("job_id", F.col("from_op_seq_no").cast("long").alias("step"), ts(moves, "move_trx_date").alias("at"))
+        .where("step is not null and at is not null")
+        .distinct()
+    )
+    landed = load(spark, tables_dir, RUNS)
+    runs = (
+        landed.where("equipment_id is not null and cancel_run_end_move_trx_id is null")
+        .select(
+            "trx_eqp_id", "equipment_id", "job_id", F.col("operation_seq_no").alias("step"), ts(landed, "run_end_date").alias("at")
+        )
+        .where("at is not null")
+        .dropDuplicates(["trx_eqp_id"])
+    )
+    traced = with_latest_before(scrap, runs, ["job_id", "step"], "at", "ended")
+    suspects = (
+        runs.join(traced.select("job_id", "step", F.col("ended").alias("at")), ["job_id", "step", "at"], "left_semi")
+        .select("equipment_id", F.col("job_id").alias("scrap_job"), F.col("at").alias("ended"))
+        .distinct()
+        .withColumn("day", F.explode(F.array(*[F.date_add(F.to_date("ended"), d) for d in (-1, 0, 1)])))
+    )
+    exposed = (
+        runs.withColumn("day", F.to_date("at"))
+        .join(suspects, ["equipment_id", "day"])
+        .where((F.col("job_id") != F.col("scrap_job")) & (F.abs(hours_between(F.col("ended"), F.col("at"))) <= 24))
+    )
+    return exposed.groupBy("equipment_id", "job_id").agg(
+        F.count_distinct("trx_eqp_id").alias("exposed_runs"), F.count_distinct("scrap_job").alias("scrap_jobs")
+    )
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each query returns.
 
 _RUNS_SQL = f"""
@@ -154,3 +195,14 @@ SELECT operation_id, equipment_id, count(*) FILTER (WHERE here) AS jobs,
        sum(s) FILTER (WHERE NOT here) / nullif(sum(q) FILTER (WHERE NOT here), 0) AS other_scrap_rate
 FROM f GROUP BY 1, 2
 """
+
+SCRAP_EXPOSED_JOBS_SQL = f"""
+WITH s AS (SELECT move_trx_id, job_id, from_op_seq_no AS step, {ts_sql('move_trx_date')} AS t FROM {CURRENT_MOVES} WHERE {MOVE_TYPE} = 'S'),
+r AS (SELECT DISTINCT trx_eqp_id, equipment_id, job_id, operation_seq_no AS step, {ts_sql('run_end_date')} AS t FROM wip_move_trx_eqp
+      WHERE equipment_id IS NOT NULL AND cancel_run_end_move_trx_id IS NULL AND {ts_sql('run_end_date')} IS NOT NULL),
+x AS (SELECT r.equipment_id, r.job_id, r.t FROM s JOIN r ON r.job_id = s.job_id AND r.step = s.step AND r.t <= s.t
+      QUALIFY rank() OVER (PARTITION BY s.move_trx_id ORDER BY r.t DESC) = 1)
+SELECT r.equipment_id, r.job_id, count(DISTINCT r.trx_eqp_id) AS exposed_runs, count(DISTINCT x.job_id) AS scrap_jobs
+FROM r JOIN x ON x.equipment_id = r.equipment_id AND x.job_id <> r.job_id
+             AND r.t BETWEEN x.t - INTERVAL 24 HOUR AND x.t + INTERVAL 24 HOUR GROUP BY 1, 2
+"""
