@@ -95,7 +95,7 @@ def job_changes_sql(before: str, after: str) -> str:
 WITH a AS (SELECT {converted} FROM {before}), b AS (SELECT {converted} FROM {after}),
 r AS (SELECT coalesce(b.job_id, a.job_id) AS job_id,
              CASE WHEN a.job_id IS NULL THEN 'added' WHEN b.job_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
-             list_filter([{names}], x -> x IS NOT NULL) AS differing, {kept}
+             list_filter([{names}], lambda x: x IS NOT NULL) AS differing, {kept}
       FROM a FULL JOIN b ON a.job_id = b.job_id)
 SELECT *, CASE WHEN change = 'changed' THEN differing END AS changed_columns FROM r WHERE len(differing) > 0
 """
