@@ -4,8 +4,9 @@ A fingerprint keeps, for each of 128 random permutations, 16 bits of the lowest
 text's five-word shingles. The share of equal positions in two fingerprints estimates the Jaccard
 similarity of the two shingle sets, with a standard error of at most 0.045.
 
-Documents whose fingerprints agree in any band of four positions are compared by their shingle sets.
-Those with a Jaccard similarity of 0.8 share one of the 32 bands but for once in 20 million pairs.
+Documents whose fingerprints agree in any band of four positions and in 60 % of all positions are
+compared by their shingle sets. Those with a Jaccard similarity of 0.8 miss the first test once in 20
+million pairs and the second once in 13 million.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from wiplake.session import configure
 
 PERMUTATIONS = 128
 BAND_BYTES = 8  # four positions
+PLAUSIBLE = 0.6  # share of equal positions from which texts are compared
 SEED = 20_011
 COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
@@ -136,6 +138,22 @@ def _bands(fingerprint: Column) -> Column:
     )
 
 
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (
+            np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, PERMUTATIONS)
+            for k in ("values_a", "values_b")
+        )
+        yield batch.select(["a", "b"]).filter(pa.array(likeness(a, b) >= PLAUSIBLE))
+
+
+def plausible_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose fingerprints are alike, given one row ``id, fingerprint`` for each id."""
+    values = F.unbase64("fingerprint")
+    a, b = (nodes.select(F.col("id").alias(x), values.alias(f"values_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(_alike, "a long, b long")
+
+
 def _groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """``same_text, component_id`` of every text that has words, by its digest.
 
@@ -154,7 +172,7 @@ def _groups(rows: DataFrame, docs: DataFrame) -> DataFrame:
     found = grouped(
         nodes.select("id", F.explode(_bands(F.col("fingerprint"))).alias("key")),
         docs.select(F.xxhash64("doc_id", digest).alias("id"), "text"),
-        lambda pairs: pairs,
+        lambda pairs: plausible_pairs(pairs, nodes),
         1,
     )
     of = nodes.join(found, F.col("id") == F.col("node"), "left").select(

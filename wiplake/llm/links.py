@@ -88,18 +88,21 @@ def shared_postings(keys: DataFrame) -> DataFrame:
     return shared.select("key", "id").join(weights, "id")
 
 
-def hub_pairs(postings: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` of the members of a key with its heaviest one."""
+def with_hubs(postings: DataFrame) -> DataFrame:
+    """Rows ``key, id, hub``: every member of a key but the heaviest one, which is the ``hub``."""
     heaviest = postings.groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("hub"))
     return (
         postings.select("key", "id")
         .join(heaviest.select("key", (-F.col("hub.id")).alias("hub")), "key")
         .where("id <> hub")
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        .distinct()
     )
 
 
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of the members of a key with its hub."""
+    return members.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shingles, offsets = text_shingles(batch.column("text"))
@@ -110,10 +113,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def open_texts(postings: DataFrame, found: DataFrame, texts: DataFrame, common: int) -> DataFrame:
-    """``id, component, text`` of documents that hold ``common`` or more keys also held in other components."""
+def open_texts(members: DataFrame, found: DataFrame, texts: DataFrame, common: int) -> DataFrame:
+    """``id, component, text`` of documents that may have links to other components that are not found yet.
+
+    Two documents were compared if either is the hub of any key that both hold. Others hold all their
+    common keys, ``common`` or more, as plain members, so only keys with plain members in several
+    components count, and a key that only two documents hold never does.
+    """
     of = found.select(F.col("node").alias("id"), "component")
-    held = postings.join(of, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    held = members.join(of, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     several = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     still_open = stored(
         held.join(several.where("low < high"), "key")
@@ -208,7 +216,7 @@ def grouped(keys: DataFrame, texts: DataFrame, plausible: Callable[[DataFrame],
     read. The first pass compares each member of a key with the key's heaviest member and settles most
     of every group. The second looks for every link that is left between different components.
     """
-    postings = stored(shared_postings(keys), "postings")
-    links = stored(verified(plausible(hub_pairs(postings)), texts), "first-links")
-    apart = rare_prefix_pairs(open_texts(postings, components(links), texts, common))
+    members = stored(with_hubs(stored(shared_postings(keys), "postings")), "members")
+    links = stored(verified(plausible(hub_pairs(members)), texts), "first-links")
+    apart = rare_prefix_pairs(open_texts(members, components(links), texts, common))
     return components(links.union(verified(apart, texts)))
