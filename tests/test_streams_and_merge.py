@@ -12,7 +12,14 @@ from wiplake.plans import jobs, tables
 from wiplake.session import configure
 from wiplake.sinks.merge import read_table, upsert_latest
 from wiplake.sinks.writers import read_output
-from wiplake.streaming.aggregates import hourly_counts, hourly_moves, move_versions, upsert_current_jobs
+from wiplake.streaming.aggregates import (
+    hourly_counts,
+    hourly_moves,
+    late_aware_hourly_moves,
+    late_aware_hours,
+    move_versions,
+    upsert_current_jobs,
+)
 from wiplake.streaming.incremental import refresh_incremental
 
 MOVE_SCHEMA = (
@@ -81,6 +88,27 @@ def test_hourly_stream_restart_does_not_double_count(spark, scratch):
     assert got[dt.datetime(2024, 1, 1, 8)] == 4 and got[dt.datetime(2024, 2, 1, 9)] == 2
 
 
+def test_late_moves_are_dropped_and_open_hours_marked(spark, scratch):
+    configure(spark)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    dest, ckpt = os.path.join(scratch, "hours"), os.path.join(scratch, "ckpt")
+    schema = spark.createDataFrame([], MOVE_SCHEMA).schema
+    landed = dt.datetime(2024, 1, 1, 20)
+    batches = [
+        # The second move is dated long after it landed.
+        [_move(1, "2024-01-01 08:10:00", landed), _move(2, "2031-01-01 08:00:00", landed), _move(3, "junk", landed)],
+        [_move(4, "2024-01-01 08:50:00", landed, qty=3.0), _move(5, "2024-01-01 12:30:00", landed)],
+        # Moves before 10:30 now come too late, unless their hour ends after it.
+        [_move(6, "2024-01-01 08:20:00", landed), _move(7, "2024-01-01 10:15:00", landed), _move(8, "2024-01-01 09:59:59", landed)],
+    ]
+    for i, rows in enumerate(batches):
+        _land(spark, landing, i, rows)
+        late_aware_hourly_moves(spark, landing, dest, ckpt, schema=schema)
+    got = {r["window_start"].hour: (r["moves"], r["qty"], r["is_open"]) for r in late_aware_hours(spark, dest).collect()}
+    assert got == {8: (2, 4.0, False), 10: (1, 1.0, True), 12: (1, 1.0, True)}
+
+
 def test_move_versions_stream(spark, scratch):
     configure(spark)
     landing = os.path.join(scratch, "landing")

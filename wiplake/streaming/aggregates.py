@@ -9,7 +9,8 @@ run processes what has landed (``availableNow``) and stops.
   dropped as late, so the full aggregate is re-emitted and published per batch.
 * :func:`late_aware_hourly_moves` -- the same count with an event-time
   watermark; an hour is final once the watermark passes it, and moves arriving
-  after that are dropped. Only final hours are written, appended once.
+  after that are dropped. :func:`late_aware_hours` reads the counts and marks
+  the hours that are still open.
 * :func:`move_versions` -- first and last landing and the number of distinct
   versions of every move.
 * :func:`upsert_current_jobs` -- a current-job table kept up to date by merging
@@ -54,8 +55,8 @@ def hourly_moves(
 ) -> None:
     """Stream ``source`` into the hourly counts published at ``dest``.
 
-    Each batch publishes the complete aggregate as a version named by its
-    batch id, so a batch replayed after a failure rewrites the same version.
+    Each batch publishes the complete aggregate in place of the one before, so a
+    batch replayed after a failure leaves the same counts.
     """
     configure(spark)
     schema = schema or landed_schema(spark, source)
@@ -74,8 +75,8 @@ def late_aware_hourly_moves(
     """Hourly move counts that drop moves arriving after the watermark passed their hour.
 
     The watermark trails the latest move time seen by ``delay``. Each hour's newest counts are merged
-    into ``dest``, so hours that are still open are there too. A move dated after it landed is a typing
-    error and neither counts nor moves the watermark.
+    into ``dest``, so hours that are still open are there too; read them with :func:`late_aware_hours`.
+    A move dated after it landed is a typing error and neither counts nor moves the watermark.
     """
     configure(spark)
     schema = schema or landed_schema(spark, source)
@@ -88,12 +89,17 @@ def late_aware_hourly_moves(
     counts = (
         timed.withWatermark("move_ts", delay)
         .groupBy(F.window("move_ts", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("moves"), F.sum("uom_qty").alias("qty"))
+        .agg(
+            F.count(F.lit(1)).alias("moves"),
+            F.sum("uom_qty").alias("qty"),
+            F.max(F.col("move_ts").cast("timestamp_ntz")).alias("latest_move"),
+        )
         .select(
             F.col("window.start").cast("timestamp_ntz").alias("window_start"),
             F.col("window.end").cast("timestamp_ntz").alias("window_end"),
             "moves",
             "qty",
+            "latest_move",
         )
     )
 
@@ -103,6 +109,18 @@ def late_aware_hourly_moves(
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+def late_aware_hours(spark: SparkSession, dest: str, delay: str = "2 hours") -> DataFrame:
+    """The counts of :func:`late_aware_hourly_moves`, with ``is_open`` for hours that later moves can still change.
+
+    ``delay`` is the one that the counts were made with. The latest move of all sets the watermark, and
+    its own hour is never closed before it, so the table itself tells how far the watermark has come.
+    """
+    hours = read_table(spark, dest)
+    latest = hours.agg(F.max("latest_move")).first()[0]
+    watermark = F.lit(latest).cast("timestamp_ntz") - F.expr(f"interval {delay}")
+    return hours.drop("latest_move").withColumn("is_open", F.col("window_end") > watermark)
+
+
 def move_versions(
     spark: SparkSession, source: str, dest: str, checkpoint: str,
     schema: T.StructType | None = None, max_files_per_trigger: int | None = None,
