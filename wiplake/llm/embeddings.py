@@ -26,6 +26,7 @@ SAMPLE = 10_000  # vectors that codebooks are fitted on
 CELL_VECTORS = 64
 MOST_CODEWORDS = 256
 BLOCK = 1024  # vectors of a cell that one task compares at once
+FITTED_AT_ONCE = 500  # sampled vectors whose lists of cells are held at the same time
 SEED = 80_021
 
 
@@ -60,14 +61,25 @@ class MultiIndex:
         self.half = x.shape[1] // 2
         self.codebooks = [_codebook(part, codewords, rng) for part in self._halves(x)]
         self.visits = codewords**2
+        self.listed = 4 * codewords
         # Partners at exactly the least similarity, in random directions, are the hardest to find.
         aside = rng.normal(size=x.shape)
         aside -= (aside * x).sum(axis=1, keepdims=True) * x
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
         partner = min_cosine * x + np.sqrt(1 - min_cosine**2) * aside
-        there, back = self.nearest(x) == self.nearest(partner)[:, :1], self.nearest(partner) == self.nearest(x)[:, :1]
-        found = np.cumsum(there | back, axis=1).astype(bool).mean(axis=0)
-        self.visits = int(np.argmax(found >= min(TARGET_RECALL, found[-1]))) + 1
+        found = self._found(x, partner)
+        while found[-1] < TARGET_RECALL:  # ends at the latest when all cells are listed
+            self.listed *= 4
+            found = self._found(x, partner)
+        self.visits = int(np.argmax(found >= TARGET_RECALL)) + 1
+
+    def _found(self, x: np.ndarray, partner: np.ndarray) -> np.ndarray:
+        """Share of pairs that meet when each vector visits one cell, two cells and so on."""
+        met = 0
+        for rows in np.array_split(np.arange(len(x)), -(-len(x) // FITTED_AT_ONCE)):
+            a, b = self.nearest(x[rows]), self.nearest(partner[rows])
+            met = met + np.logical_or.accumulate((a == b[:, :1]) | (b == a[:, :1]), axis=1).sum(axis=0)
+        return met / len(x)
 
     def _halves(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return x[:, : self.half], x[:, self.half :]
@@ -77,7 +89,7 @@ class MultiIndex:
         """Pairs of ranks that can be among the first cells: all pairs of lower ranks come before them."""
         size = len(self.codebooks[0])
         i, j = np.divmod(np.arange(size**2), size)
-        near = (i + 1) * (j + 1) <= min(self.visits, 4 * size)
+        near = (i + 1) * (j + 1) <= min(self.visits, self.listed)
         return i[near], j[near]
 
     def nearest(self, x: np.ndarray) -> np.ndarray:

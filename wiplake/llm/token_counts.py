@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
@@ -24,7 +25,7 @@ from wiplake.session import configure
 
 TOKEN_LIMIT = 1024
 KEPT_WORDS = 1_000_000
-KEPT_LENGTH = 64
+KEPT_BYTES = 192  # of a word; its counts then fit one byte each
 
 # How byte-level tokenizers split text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -40,18 +41,19 @@ def _byte_names() -> str:
     return "".join(chr(b if b in shown else next(hidden)) for b in range(256))
 
 
-class _Totals(dict):
-    """Token count by word, filled on demand."""
+class _Tables(dict):
+    """The token counts of all prefixes of each word, filled on demand."""
 
-    def __init__(self, count):
+    def __init__(self, count: Callable[[str], list[int]]):
         super().__init__()
         self._count = count
 
-    def __missing__(self, word: str) -> int:
-        total = self._count(word)[-1]
-        if len(word) <= KEPT_LENGTH:
-            self[word] = total
-        return total
+    def __missing__(self, word: str) -> bytes | list[int]:
+        counts = self._count(word)
+        if len(counts) > KEPT_BYTES:
+            return counts
+        self[word] = kept = bytes(counts)
+        return kept
 
 
 class PrefixCounter:
@@ -66,7 +68,7 @@ class PrefixCounter:
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special))) if special else None
         self._names = dict(enumerate(_byte_names()))
-        self._totals = _Totals(self.word_counts)
+        self._tables = _Tables(self.word_counts)
 
     def word_counts(self, word: str) -> list[int]:
         """Token counts of all byte prefixes of one word."""
@@ -86,27 +88,30 @@ class PrefixCounter:
             at = found.end()
         yield text[at:], False
 
+    def _make_room(self) -> None:
+        if len(self._tables) > KEPT_WORDS:
+            self._tables.clear()
+
     def count(self, text: str) -> int:
-        if len(self._totals) > KEPT_WORDS:
-            self._totals.clear()
+        self._make_room()
         return sum(
-            1 if special else sum(map(self._totals.__getitem__, self.words(part)))
+            1 if special else sum(map(itemgetter(-1), map(self._tables.__getitem__, self.words(part))))
             for part, special in self._parts(text)
         )
 
     def cut(self, text: str, budget: int) -> str:
         """The longest start of the text whose tokens fit the budget, words being cut as in the text."""
+        self._make_room()
         used = at = 0
         for part, special in self._parts(text):
             for word in [part] if special else self.words(part):
-                total = 1 if special else self._totals[word]
-                if used + total > budget:
+                counts = (0, 1) if special else self._tables[word]
+                if used + counts[-1] > budget:
                     if special:
                         return text[:at]
-                    counts = self.word_counts(word)
                     fits = [k for k in range(len(word) + 1) if used + counts[len(word[:k].encode())] <= budget]
                     return text[: at + max(fits, default=0)]
-                used += total
+                used += counts[-1]
                 at += len(word)
         return text
 
