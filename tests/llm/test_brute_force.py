@@ -144,11 +144,11 @@ def test_chains_of_vectors_are_one_group(spark):
 def test_index_visits_enough_cells_for_the_target_recall():
     r = np.random.default_rng(7)
     x = r.normal(size=(3000, 48))
-    index = embeddings.MultiIndex(x, 40, min_cosine=0.8)
+    index = embeddings.MultiIndex(x, 40, min_cosine=0.3)
     a = embeddings.unit(r.normal(size=(1000, 48)))
     aside = r.normal(size=a.shape)
     aside -= (aside * a).sum(axis=1, keepdims=True) * a
-    b = 0.8 * a + 0.6 * embeddings.unit(aside)
+    b = 0.3 * a + np.sqrt(1 - 0.3**2) * embeddings.unit(aside)
     there, back = index.nearest(a), index.nearest(b)
     met = (there == back[:, :1]).any(axis=1) | (back == there[:, :1]).any(axis=1)
     assert met.mean() > 0.97
