@@ -107,6 +107,8 @@ def test_late_moves_are_dropped_and_open_hours_marked(spark, scratch):
         late_aware_hourly_moves(spark, landing, dest, ckpt, schema=schema)
     got = {r["window_start"].hour: (r["moves"], r["qty"], r["is_open"]) for r in late_aware_hours(spark, dest).collect()}
     assert got == {8: (2, 4.0, False), 10: (1, 1.0, True), 12: (1, 1.0, True)}
+    # Every partition of the state costs time in each batch, and hours are few.
+    assert [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()] == ["0"]
 
 
 def test_move_versions_stream(spark, scratch):

@@ -27,11 +27,15 @@ from wiplake.functions.dates import parse_timestamp
 from wiplake.operators.current import latest_per_key
 from wiplake.session import configure, work_path
 from wiplake.sinks.merge import read_table, upsert_latest
-from wiplake.sinks.writers import read_output, write_published
+from wiplake.sinks.writers import output_options, read_output, write_published
 from wiplake.sources.landing import landed_path
 from wiplake.streaming.incremental import landed_schema, read_landed_stream
 
 
+# Counts per hour are few however many moves there are, and every partition of a state costs time in each batch.
+HOUR_PARTITIONS = "1"
+
+
 def _run(writer, checkpoint: str, dest: str | None = None) -> None:
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.start(dest) if dest else writer.start()
@@ -74,8 +78,9 @@ def late_aware_hourly_moves(
 ) -> None:
     """Hourly move counts that drop moves arriving after the watermark passed their hour.
 
-    The watermark trails the latest move time seen by ``delay``. Each hour's newest counts are merged
-    into ``dest``, so hours that are still open are there too; read them with :func:`late_aware_hours`.
+    The watermark trails the latest move time seen by ``delay``. Each batch appends the new counts of the
+    hours it changed to ``dest``, so hours that are still open are there too, and a batch that is repeated
+    after a failure changes nothing; read them with :func:`late_aware_hours`.
     A move dated after it landed is a typing error and neither counts nor moves the watermark.
     """
     configure(spark)
@@ -103,10 +108,15 @@ def late_aware_hourly_moves(
         )
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, batch, dest, "window_start", "moves", buckets=4)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.options(**output_options()).mode("append").parquet(dest)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", HOUR_PARTITIONS)
+    try:
+        _run(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def late_aware_hours(spark: SparkSession, dest: str, delay: str = "2 hours") -> DataFrame:
@@ -115,7 +125,8 @@ def late_aware_hours(spark: SparkSession, dest: str, delay: str = "2 hours") ->
     ``delay`` is the one that the counts were made with. The latest move of all sets the watermark, and
     its own hour is never closed before it, so the table itself tells how far the watermark has come.
     """
-    hours = read_table(spark, dest)
+    # An hour's count only grows, so its greatest one is the newest.
+    hours = latest_per_key(read_output(spark, dest), ["window_start"], "moves")
     latest = hours.agg(F.max("latest_move")).first()[0]
     watermark = F.lit(latest).cast("timestamp_ntz") - F.expr(f"interval {delay}")
     return hours.drop("latest_move").withColumn("is_open", F.col("window_end") > watermark)
