@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wiplake.functions.codes import MOVE_TYPES, move_type
 from wiplake.plans.common import load, ts
 from wiplake.plans.moves import MOVES, move_latest_version, _current
-from wiplake.session import configure, work_path
+from wiplake.session import configure, large_files, work_path
 from wiplake.sinks.writers import output_options, read_output
 from wiplake.plans.sql_text import CURRENT_MOVES, MOVE_TYPE, ts_sql
 
@@ -64,14 +64,15 @@ def equipment_run_move_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_outcomes(df: DataFrame, dest: str) -> None:
     """Write rows split by their ``outcome`` column, one folder per outcome, in one pass."""
-    (
-        df.hint("rebalance", OUTCOME)
-        .write.format("parquet")
-        .options(**output_options())
-        .partitionBy(OUTCOME)
-        .mode("errorifexists")
-        .save(dest)
-    )
+    with large_files(df.sparkSession):
+        (
+            df.hint("rebalance", OUTCOME)
+            .write.format("parquet")
+            .options(**output_options())
+            .partitionBy(OUTCOME)
+            .mode("errorifexists")
+            .save(dest)
+        )
 
 
 def read_outcome(spark: SparkSession, dest: str, outcome: str, schema) -> DataFrame:

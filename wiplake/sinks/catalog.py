@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiplake.session import run_id
+from wiplake.session import large_files, run_id
 from wiplake.sinks.writers import RUN_ID, output_options
 from wiplake.sources import files
 
@@ -36,7 +36,8 @@ def publish_to_catalog(df: DataFrame, name: str, root: str, keys: tuple[str, ...
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}-{run_id()}"
     writer = df.hint("rebalance", *keys).write.options(**output_options())
-    (writer.partitionBy(*keys) if keys else writer).parquet(path)
+    with large_files(spark):
+        (writer.partitionBy(*keys) if keys else writer).parquet(path)
     if not any(not entry.startswith("_") for entry in files.list_names(spark, path)):
         # Without rows no partition was written, and nothing would tell the columns.
         df.limit(0).write.options(**output_options()).mode("append").parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiplake.operators.current import latest_per_key
+from wiplake.session import large_files
 from wiplake.sinks.writers import COMPRESSION, ROW_GROUP_BYTES
 from wiplake.sources import files
 
@@ -52,16 +53,17 @@ def upsert_latest(
         combined = incoming
     # The merged rows are materialised first: the write replaces the folders they were read from.
     merged = latest_per_key(combined, [key], order).checkpoint()
-    (
-        merged.hint("rebalance", BUCKET)
-        .write.format("parquet")
-        .option("compression", COMPRESSION)
-        .option("parquet.block.size", str(ROW_GROUP_BYTES))
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(BUCKET)
-        .save(target)
-    )
+    with large_files(spark):
+        (
+            merged.hint("rebalance", BUCKET)
+            .write.format("parquet")
+            .option("compression", COMPRESSION)
+            .option("parquet.block.size", str(ROW_GROUP_BYTES))
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy(BUCKET)
+            .save(target)
+        )
 
 
 def read_table(spark: SparkSession, target: str, schema=None) -> DataFrame:

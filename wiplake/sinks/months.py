@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wiplake.session import run_id
+from wiplake.session import large_files, run_id
 from wiplake.sinks.writers import output_options
 from wiplake.sources import files
 
@@ -54,14 +54,15 @@ def replace_months(rows: DataFrame, dest: str, months: set[str]) -> None:
     """Make ``rows`` the only ones of ``months``; a month without rows becomes empty."""
     spark, run = rows.sparkSession, run_id()
     versions = current_versions(spark, dest) | dict.fromkeys(months, run)
-    (
-        rows.hint("rebalance", *KEYS)
-        .withColumn(VERSION, F.lit(run))
-        .write.options(**output_options())
-        .mode("append")
-        .partitionBy(*KEYS, VERSION)
-        .parquet(dest)
-    )
+    with large_files(spark):
+        (
+            rows.hint("rebalance", *KEYS)
+            .withColumn(VERSION, F.lit(run))
+            .write.options(**output_options())
+            .mode("append")
+            .partitionBy(*KEYS, VERSION)
+            .parquet(dest)
+        )
     current = spark.createDataFrame(sorted(versions.items()), "month string, version string")
     current.coalesce(1).write.parquet(f"{dest}/_current/{run}")
 
