@@ -19,3 +19,10 @@ def test_tasks_are_small_and_files_keep_the_session_size(spark):
         spark.conf.unset(TASK_SIZE)
         if before is not None:
             spark.conf.set(TASK_SIZE, before)
+
+
+def test_columns_of_ids_are_shared_out_among_tasks(spark):
+    configure(spark)
+    # Ids in sequence shrink so far that one task would take all of these rows at 64 MB.
+    counted = spark.range(6_000_000).repartition("id").groupBy("id").count()
+    assert counted.rdd.getNumPartitions() > 1
