@@ -14,6 +14,7 @@ from wiplake.plans.common import load, ts
 from wiplake.plans.sql_text import CURRENT_JOBS, CURRENT_MOVES, CURRENT_STEPS, MOVE_TYPE, month_sql, ts_sql, year_sql
 from wiplake.session import work_path
 from wiplake.sinks import read_output, write_partitioned
+from wiplake.sinks.writers import output_options
 
 FROM_JOB = ["org_id", "inventory_item_id", "job_status_code", "release_qty"]
 COUNTS = ["steps", "finished_steps", "moves", "completed_qty", "scrapped_qty", "runs", "machines"]
@@ -58,8 +59,10 @@ def job_reporting_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the table of all jobs, partitioned by release year and month, and read it back."""
     names = ("wip_job_entities", "wip_operations", "wip_move_transactions", "wip_move_trx_eqp")
     rows = job_rows(*[load(spark, tables_dir, name) for name in names])
-    dest = work_path(spark, "job-reporting-table")
-    write_partitioned(rows, dest)
+    dest, staged = work_path(spark, "job-reporting-table"), work_path(spark, "job-rows")
+    # The rows are made in small tasks first; only they need the large ones that write large files.
+    rows.write.options(**output_options()).parquet(staged)
+    write_partitioned(spark.read.schema(rows.schema).parquet(staged), dest)
     return read_output(spark, dest, rows.schema)
 
 
