@@ -116,6 +116,13 @@ def test_repeated_lines_go_up_to_one_edit(spark, odd):
     assert line_dedup.documents_with_own_lines(odd.limit(0)).count() == 0
 
 
+def test_keys_of_lines_are_made_in_parts(spark):
+    lines = spark.range(50).selectExpr("id", "repeat(concat('some words of line ', id, ' '), 6) as line").selectExpr("*", "length(line) as n")
+    for last in (False, True):
+        sizes = [line_dedup._segment_keys(lines, last, part).count() for part in range(line_dedup.PARTS)]
+        assert len(sizes) > 1 and min(sizes) > 0 and max(sizes) < 0.7 * sum(sizes)
+
+
 def test_texts_that_share_an_id_keep_their_own_lines(spark):
     texts = ["first line\nof its own", "second line\nfirst line"]
     got = sorted(x.text for x in line_dedup.without_repeated_lines(docs(spark, texts, [7, 7])).collect())
