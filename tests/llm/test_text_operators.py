@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 
 from wiplake.llm import fingerprints, language, line_dedup, links, mixing, ngram_join, pieces, token_counts, toxicity
 from wiplake.llm.text import DistinctWords, text_shingles
+from wiplake.session import checkpoint_root
+from wiplake.sources import files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string, component_id string, node string"
 ODD_TEXTS = [None, "", " \n\t ", "a", "a b c d", "x" * 70_000, "word " * 20_000, "한국어 텍스트 ½", "▁x ▁", "a  b \n\n c "]
@@ -123,6 +125,24 @@ def test_keys_of_lines_are_made_in_parts(spark):
         assert len(sizes) > 1 and min(sizes) > 0 and max(sizes) < 0.7 * sum(sizes)
 
 
+def test_tables_between_steps_of_line_dedup_are_deleted(spark):
+    folder = f"{checkpoint_root(spark)}/wiplake"
+    before = set(files.list_names(spark, folder))
+    line = "one line of well over twenty characters"
+    rows = line_dedup.without_repeated_lines(docs(spark, [line, line + "!", "another"]))
+    left = {name.split("-0")[0] for name in set(files.list_names(spark, folder)) - before}
+    assert left == {"lines", "near-lines", "kept-lines"}
+    assert sum(x.n_repeated for x in rows.collect()) == 1
+
+
+def test_lines_that_differ_in_rarer_letters_are_not_compared(spark):
+    texts = ["hello " * 8, "feloc " * 8, "hello " * 7 + "hullo "]
+    counts = [line_dedup._letters(of).alias(name) for name, of in line_dedup.COUNTED_LETTERS.items()]
+    lines = docs(spark, texts).select("doc_id", F.length("text").alias("n"), "text").withColumnRenamed("text", "line").select("doc_id", "n", *counts)
+    pairs = lines.alias("a").join(lines.alias("b"), F.expr(f"a.doc_id < b.doc_id and {line_dedup._plausible('a', 'b')}"))
+    assert [tuple(x) for x in pairs.select("a.doc_id", "b.doc_id").collect()] == [(0, 2)]
+
+
 def test_texts_that_share_an_id_keep_their_own_lines(spark):
     texts = ["first line\nof its own", "second line\nfirst line"]
     got = sorted(x.text for x in line_dedup.without_repeated_lines(docs(spark, texts, [7, 7])).collect())
