@@ -143,6 +143,26 @@ def test_lines_that_differ_in_rarer_letters_are_not_compared(spark):
     assert [tuple(x) for x in pairs.select("a.doc_id", "b.doc_id").collect()] == [(0, 2)]
 
 
+@pytest.fixture
+def no_adaptive_plans(spark):
+    """Plans are then final, so that their generated code can be shown without running them."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_comparing_lines_is_compiled(spark, capsys, no_adaptive_plans):
+    # Java interprets methods of more than 8,000 bytes, so a comparison of lines that is longer is slow.
+    counts = [line_dedup._letters(of).alias(name) for name, of in line_dedup.COUNTED_LETTERS.items()]
+    lines = docs(spark, ["a line", "another line"]).selectExpr("doc_id as id", "text as line", "length(text) as n").select("id", "n", *counts)
+    lines = links.stored(lines.select(F.lit(1).alias("key"), F.struct("*").alias("a")), "test-lines")
+    pairs = lines.hint("merge").join(lines.withColumnRenamed("a", "b"), "key").where(f"a.id < b.id and {line_dedup._plausible('a', 'b')}")
+    pairs.select("a.id", F.col("b.id").alias("other")).distinct().explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_texts_that_share_an_id_keep_their_own_lines(spark):
     texts = ["first line\nof its own", "second line\nfirst line"]
     got = sorted(x.text for x in line_dedup.without_repeated_lines(docs(spark, texts, [7, 7])).collect())
