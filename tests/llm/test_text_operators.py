@@ -163,6 +163,20 @@ def test_comparing_lines_is_compiled(spark, capsys, no_adaptive_plans):
     assert sizes and max(sizes) < 8000
 
 
+def test_two_lines_are_compared_once(spark, monkeypatch):
+    compared = []
+
+    def counted(df, name, stored_for_now=line_dedup.stored_for_now):
+        if name == "line-pairs":
+            compared.append(df.count())
+        return stored_for_now(df, name)
+
+    monkeypatch.setattr(line_dedup, "stored_for_now", counted)
+    line = "one line of many words that has the same start and the same end as another"
+    got = line_dedup.without_repeated_lines(docs(spark, [line, line.replace("has", "had")])).collect()
+    assert sum(x.n_repeated for x in got) == 1 and sum(compared) == 1
+
+
 def test_texts_that_share_an_id_keep_their_own_lines(spark):
     texts = ["first line\nof its own", "second line\nfirst line"]
     got = sorted(x.text for x in line_dedup.without_repeated_lines(docs(spark, texts, [7, 7])).collect())
