@@ -143,6 +143,17 @@ def test_lines_that_differ_in_rarer_letters_are_not_compared(spark):
     assert [tuple(x) for x in pairs.select("a.doc_id", "b.doc_id").collect()] == [(0, 2)]
 
 
+def test_lines_that_share_words_by_chance_are_not_kept(spark):
+    start = "both of these lines start with the same words "
+    texts = [start + "hello there " * 4, start + "buzz fuzz jazz " * 3]
+    counts = [line_dedup._letters(of).alias(name) for name, of in line_dedup.COUNTED_LETTERS.items()]
+    lines = docs(spark, texts).selectExpr("doc_id as id", "text as line", "length(text) as n").select("*", *counts)
+    parts = [(last, part) for last in (False, True) for part in range(line_dedup.PARTS)]
+    keys = [x.id for at in parts for x in line_dedup._segment_keys(lines, *at).groupBy("key").agg(F.countDistinct("id").alias("id")).collect()]
+    assert max(keys) == 2
+    assert sum(line_dedup._shared_segments(lines, *at).count() for at in parts) == 0
+
+
 @pytest.fixture
 def no_adaptive_plans(spark):
     """Plans are then final, so that their generated code can be shown without running them."""
